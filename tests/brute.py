@@ -179,3 +179,313 @@ def history_summary(folder, id_col, artist_slot="artistID"):
         )
         out.append((gid, sum(r["rv"] for r in rows) / len(rows), len(rows), songs))
     return out
+
+
+# ---- topics -------------------------------------------------------------
+
+TOPICS = ("rating_records", "attribute_records", "genre_records", "detail_records")
+
+
+def decoded_rows(folder, table):
+    f = FIELDS[table]
+    return [
+        (r["key"], r["t"], r["partition"], r["seq"], r["deleted"]) + tuple(r[c] for c in f)
+        for r in decoded(folder, table)
+    ]
+
+
+def rejected_rows(folder):
+    out = []
+    for t in TOPICS:
+        for r in load(folder, t):
+            if decode(r["value"], FIELDS[t])[0] == "bad":
+                out.append((t, r["key"], r["value"], r["t"], r["partition"], r["seq"]))
+    return out
+
+
+def typed_ratings(folder):
+    out = []
+    for r in decoded(folder, "detail_records"):
+        if r["deleted"]:
+            continue
+        v = rating_value(r["rating"])
+        out.append((r["partition"], r["seq"], r["rating"], v is not None, v))
+    return out
+
+
+def day_of(t):
+    return t // 86_400_000_000
+
+
+def quarantine_counts(folder):
+    c = defaultdict(int)
+    for t in TOPICS:
+        for r in load(folder, t):
+            kind, f = decode(r["value"], FIELDS[t])
+            if kind == "bad":
+                c[(t, "malformed", day_of(r["t"]))] += 1
+            elif kind == "ok" and "rating" in FIELDS[t] and rating_value(f["rating"]) is None:
+                c[(t, "invalid_rating", day_of(r["t"]))] += 1
+    return [k + (v,) for k, v in c.items()]
+
+
+def key_field_mismatches(folder):
+    out = []
+    for t in TOPICS:
+        field = "genreID" if t == "genre_records" else "songID"
+        for r in decoded(folder, t):
+            if r["key"] is None or r["deleted"]:
+                continue
+            if r[field] is None or r[field] != r["key"]:
+                out.append((t, r["partition"], r["seq"], r["key"], r[field]))
+    return out
+
+
+def late_records(folder):
+    by = defaultdict(list)
+    for r in load(folder, "rating_records"):
+        by[r["partition"]].append(r)
+    out = []
+    for rs in by.values():
+        rs.sort(key=lambda r: r["seq"])
+        m = None
+        for r in rs:
+            if m is not None and m > r["t"]:
+                out.append((r["partition"], r["seq"], r["t"], (m - r["t"]) / 1e6))
+            m = r["t"] if m is None else max(m, r["t"])
+    return out
+
+
+def redelivered_records(folder):
+    g = defaultdict(list)
+    for r in load(folder, "rating_records"):
+        if r["key"] is not None and r["value"] is not None:
+            g[(r["key"], r["value"], r["t"])].append(r)
+    return [
+        k + (min(r["partition"] for r in rs), len(rs), min(r["seq"] for r in rs))
+        for k, rs in g.items()
+        if len(rs) >= 2
+    ]
+
+
+# ---- changelogs ---------------------------------------------------------
+
+
+def current(folder, table, as_of=None):
+    f = FIELDS[table]
+    out = []
+    for key, vs in versions_by_key(decoded(folder, table)).items():
+        if as_of is not None:
+            vs = [v for v in vs if v["t"] <= as_of]
+        if not vs or vs[-1]["deleted"]:
+            continue
+        v = vs[-1]
+        out.append((key,) + tuple(v[c] for c in f) + (v["t"],))
+    return out
+
+
+def intervals(folder, table, cols):
+    out = []
+    for key, vs in versions_by_key(decoded(folder, table)).items():
+        for i, v in enumerate(vs):
+            nxt = vs[i + 1]["t"] if i + 1 < len(vs) else None
+            out.append((key, v["partition"], v["seq"], v["t"], nxt, v["deleted"]) + tuple(v[c] for c in cols))
+    return out
+
+
+def compacted(folder):
+    best = {}
+    for r in load(folder, "attribute_records"):
+        if r["key"] is None:
+            continue
+        b = best.get(r["key"])
+        if b is None or (r["partition"], r["seq"]) > (b["partition"], b["seq"]):
+            best[r["key"]] = r
+    return [(r["key"], r["value"], r["t"], r["partition"], r["seq"]) for r in best.values()]
+
+
+def ancestry(folder):
+    cur = {row[0]: row for row in current(folder, "genre_records")}
+    out = []
+    for g in cur:
+        seen = {g: 0}
+        node, d = g, 0
+        while True:
+            parent = cur[node][2]
+            if parent is None or parent not in cur or parent in seen:
+                break
+            d += 1
+            seen[parent] = d
+            node = parent
+        out.extend((g, a, dd) for a, dd in seen.items())
+    return out
+
+
+def rollup(folder):
+    cur = {row[0]: row for row in current(folder, "genre_records")}
+    anc = ancestry(folder)
+    per = defaultdict(list)
+    for r in usable_details(folder, "genreID"):
+        per[r["genreID"]].append(r["rv"])
+    tot = defaultdict(lambda: [0, 0])
+    for g, a, _ in anc:
+        if g in per:
+            tot[a][0] += sum(per[g])
+            tot[a][1] += len(per[g])
+    return [(a, cur[a][4], s / n, n) for a, (s, n) in tot.items()]
+
+
+def details_with_genre_names(folder):
+    genres = versions_by_key(decoded(folder, "genre_records"))
+    out = []
+    for r in decoded(folder, "detail_records"):
+        if r["deleted"] or r["genreID"] is None:
+            continue
+        v = in_force(genres.get(r["genreID"], []), r["t"])
+        out.append((r["partition"], r["seq"], r["t"], r["genreID"],
+                    v["genreName"] if v is not None and not v["deleted"] else UNKNOWN))
+    return out
+
+
+# ---- enrichment variants ------------------------------------------------
+
+
+def enrich_links(folder):
+    attrs = versions_by_key(decoded(folder, "attribute_records"))
+    out = []
+    for r in decoded(folder, "rating_records"):
+        if r["key"] is None or r["deleted"]:
+            continue
+        vs = attrs.get(r["key"], [])
+        v = in_force(vs, r["t"])
+        snap = vs[-1] if vs else None
+        out.append((r, v, snap, bool(vs)))
+    return out
+
+
+def ids(v):
+    hit = v is not None and not v["deleted"]
+    return tuple(v[c] if hit else UNKNOWN for c in ("albumID", "artistID", "genreID"))
+
+
+def rating_details_snapshot(folder):
+    return [
+        (r["key"], r["t"], r["partition"], r["seq"], r["userID"], r["songID"], r["rating"]) + ids(s)
+        for r, _, s, _ in enrich_links(folder)
+    ]
+
+
+def rating_version_links(folder):
+    return [
+        (r["partition"], r["seq"], v["partition"] if v else None, v["seq"] if v else None, v["deleted"] if v else None)
+        for r, v, _, _ in enrich_links(folder)
+    ]
+
+
+def enrichment_drift(folder):
+    out = []
+    for r, v, s, _ in enrich_links(folder):
+        a, b = ids(v), ids(s)
+        if a != b:
+            out.append((r["partition"], r["seq"], r["key"]) + a + b)
+    return out
+
+
+def lookup_misses(folder):
+    out = []
+    for r, v, _, published in enrich_links(folder):
+        if v is not None and not v["deleted"]:
+            continue
+        reason = "deleted" if v is not None else ("later" if published else "never")
+        out.append((r["key"], r["t"], r["partition"], r["seq"], reason))
+    return out
+
+
+def daily_lookup_miss_share(folder):
+    c = defaultdict(lambda: [0, 0])
+    for r, v, _, _ in enrich_links(folder):
+        d = c[day_of(r["t"])]
+        d[0] += 1
+        d[1] += 0 if (v is not None and not v["deleted"]) else 1
+    return [(k, n, m, m / n) for k, (n, m) in c.items()]
+
+
+# ---- detail summaries ---------------------------------------------------
+
+
+def lean(folder, id_col):
+    return [(g, sum(r["rv"] for r in rs) / len(rs), len(rs)) for g, rs in grouped(usable_details(folder, id_col), id_col).items()]
+
+
+def top(rows, k, key):
+    rows = sorted(rows, key=key)[:k]
+    return [(i + 1,) + r for i, r in enumerate(rows)]
+
+
+def histogram(folder):
+    c = defaultdict(int)
+    for r in usable_details(folder, "genreID"):
+        c[(r["genreID"], r["rv"])] += 1
+    return [k + (v,) for k, v in c.items()]
+
+
+def daily_genre(folder):
+    c = defaultdict(list)
+    for r in usable_details(folder, "genreID"):
+        c[(r["genreID"], day_of(r["t"]))].append(r["rv"])
+    return [k + (sum(v) / len(v), len(v)) for k, v in c.items()]
+
+
+def latest_per_user_song(folder):
+    g = defaultdict(list)
+    for r in usable_details(folder, None):
+        if r["userID"] is not None and r["songID"] is not None:
+            g[(r["userID"], r["songID"])].append(r)
+    out = []
+    for k, rs in g.items():
+        last = max(rs, key=order)
+        out.append(k + (last["rv"], last["t"], len(rs)))
+    return out
+
+
+def history_entries(folder, id_col):
+    others = [c for c in DETAIL if c != id_col]
+    out = []
+    for g, rs in grouped(usable_details(folder, id_col), id_col).items():
+        for i, r in enumerate(rs, 1):
+            out.append((g, i, r["partition"], r["seq"], r["t"]) + tuple(r[c] for c in others))
+    return out
+
+
+def running_means(folder):
+    out = []
+    rows = usable_details(folder, None)
+    for level, col in (("genre", "genreID"), ("artist", "artistID"), ("album", "albumID")):
+        for g, rs in grouped([r for r in rows if r[col] is not None], col).items():
+            s = 0
+            for i, r in enumerate(rs, 1):
+                s += r["rv"]
+                out.append((level, g, r["partition"], r["seq"], r["t"], i, s / i))
+    return out
+
+
+def ratings_to_summaries(folder):
+    """The chain: enrichment, then summaries over the details rows."""
+    details = rating_details(folder)
+    genres = versions_by_key(decoded(folder, "genre_records"))
+    rows = []
+    for d in details:
+        rv = rating_value(d[6])
+        if rv is None:
+            continue
+        rows.append({"t": d[1], "partition": d[2], "seq": d[3], "rv": rv,
+                     "albumID": d[7], "artistID": d[8], "genreID": d[9]})
+    out = []
+    for level, col in (("genre", "genreID"), ("artist", "artistID"), ("album", "albumID")):
+        for g, rs in grouped([r for r in rows if r[col] is not None], col).items():
+            name = None
+            if level == "genre":
+                v = in_force(genres.get(g, []), rs[-1]["t"])
+                name = v["genreName"] if v is not None and not v["deleted"] else UNKNOWN
+            out.append((level, g, name, sum(r["rv"] for r in rs) / len(rs), len(rs)))
+    return out
