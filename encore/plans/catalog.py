@@ -21,17 +21,11 @@ def raw_topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
 
 
 def decoded_topic(raw: DataFrame, topic: str, on_error: str = "quarantine"):
-    """(decoded rows, quarantined rows) of one topic, copies collapsed in both.
-
-    Decoding is narrow, so copies are collapsed after it, on the smaller
-    decoded rows.
-    """
-    good, bad = split_decoded(raw, TOPIC_FIELDS[topic], topic, on_error)
-    return good.dropDuplicates(["partition", "seq"]), bad.dropDuplicates(["partition", "seq"])
+    """(decoded rows, quarantined rows) of one topic, copies collapsed in both."""
+    return split_decoded(raw, TOPIC_FIELDS[topic], topic, on_error)
 
 
 def keyed_versions(raw: DataFrame, topic: str, on_error: str = "quarantine"):
     """Decoded changelog versions with a non-null key, copies collapsed."""
     good, bad = split_decoded(raw, TOPIC_FIELDS[topic], topic, on_error)
-    versions = good.where(F.col("key").isNotNull()).dropDuplicates(["partition", "seq"])
-    return versions, bad.dropDuplicates(["partition", "seq"])
+    return good.where(F.col("key").isNotNull()), bad

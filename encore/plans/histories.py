@@ -22,7 +22,7 @@ LEVELS = (("genre", "genreID"), ("artist", "artistID"), ("album", "albumID"))
 def history_entries(counted: DataFrame, id_col: str) -> DataFrame:
     """One row per counted record of each id, numbered 1.. in log order."""
     others = [c for c in DETAIL_FIELDS if c != id_col]
-    rows = counted.select(id_col, *ORDER, *others).dropDuplicates(["partition", "seq"])
+    rows = counted.select(id_col, *ORDER, *others)
     s = ordered_scan(rows, [id_col], list(ORDER))
     return s.select(id_col, F.col(POS).alias("position"), "partition", "seq", "ts", *others)
 
@@ -48,7 +48,7 @@ def running_means_of(counted: DataFrame) -> DataFrame:
     The three levels are stacked into one (level, id) keyed table and
     scanned once.
     """
-    base = counted.select(*ORDER, "rating_value", *[c for _, c in LEVELS]).dropDuplicates(["partition", "seq"])
+    base = counted.select(*ORDER, "rating_value", *[c for _, c in LEVELS])
     stacked = None
     for level, col in LEVELS:
         part = base.where(F.col(col).isNotNull()).select(

@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 def _counted(spark: SparkSession, source_dir: str, id_col: str, cols) -> DataFrame:
     rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
-    return usable(rows, id_col)[0].select(id_col, "partition", "seq", *cols).dropDuplicates(["partition", "seq"])
+    return usable(rows, id_col)[0].select(id_col, "partition", "seq", *cols)
 
 
 def approx_distinct_raters_by_album(spark: SparkSession, source_dir: str) -> DataFrame:

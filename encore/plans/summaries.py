@@ -77,7 +77,7 @@ def name_groups_at_last_rating(groups: DataFrame, genre_versions_df: DataFrame)
 
 def genre_summary(counted: DataFrame, genre_versions_df: DataFrame) -> DataFrame:
     """genreID, name, averageRating, numRatings from counted detail rows."""
-    rows = counted.select("genreID", "rating_value", "ts", "partition", "seq").dropDuplicates(["partition", "seq"])
+    rows = counted.select("genreID", "rating_value", "ts", "partition", "seq")
     return name_groups_at_last_rating(totals(rows, "genreID", last_order=True), genre_versions_df)
 
 
@@ -104,7 +104,7 @@ def genre_averages_current_names(spark: SparkSession, source_dir: str) -> DataFr
     """Genre averages named by the current genre table instead."""
     rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
     counted, _ = usable(rows, "genreID")
-    g = totals(counted.select("genreID", "rating_value", "partition", "seq").dropDuplicates(["partition", "seq"]), "genreID")
+    g = totals(counted.select("genreID", "rating_value", "partition", "seq"), "genreID")
     latest = latest_by_key(genre_versions(raw_topic(spark, source_dir, GENRES)), GENRE_FIELDS)
     j = lookup_latest(g, latest, event_key="genreID")
     name = F.when(found(), F.col(VERSION_PREFIX + "genreName")).otherwise(F.lit(UNKNOWN))
@@ -112,8 +112,7 @@ def genre_averages_current_names(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def _history_rows(counted: DataFrame, id_col: str) -> DataFrame:
-    return counted.select(id_col, "ts", "partition", "seq", "rating_value", *[c for c in DETAIL_FIELDS if c != id_col]) \
-        .dropDuplicates(["partition", "seq"])
+    return counted.select(id_col, "ts", "partition", "seq", "rating_value", *[c for c in DETAIL_FIELDS if c != id_col])
 
 
 def artist_summary(counted: DataFrame) -> DataFrame:
@@ -161,7 +160,7 @@ def album_averages_as_shipped(spark: SparkSession, source_dir: str) -> DataFrame
 def _lean(spark: SparkSession, source_dir: str, id_col: str) -> DataFrame:
     rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
     counted, _ = usable(rows, id_col)
-    g = totals(counted.select(id_col, "rating_value", "partition", "seq").dropDuplicates(["partition", "seq"]), id_col)
+    g = totals(counted.select(id_col, "rating_value", "partition", "seq"), id_col)
     return g.select(id_col, mean(), "numRatings")
 
 
@@ -202,7 +201,7 @@ def genre_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count of each rating value per genre."""
     rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
     counted, _ = usable(rows, "genreID")
-    r = counted.select("genreID", "rating_value", "partition", "seq").dropDuplicates(["partition", "seq"])
+    r = counted.select("genreID", "rating_value", "partition", "seq")
     return r.groupBy("genreID", "rating_value").agg(F.count(F.lit(1)).alias("ratings"))
 
 
@@ -210,7 +209,7 @@ def daily_genre_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings and mean rating per genre per UTC day of the record's ts."""
     rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
     counted, _ = usable(rows, "genreID")
-    r = counted.select("genreID", "rating_value", "ts", "partition", "seq").dropDuplicates(["partition", "seq"])
+    r = counted.select("genreID", "rating_value", "ts", "partition", "seq")
     g = r.groupBy("genreID", utc_day("ts").alias("day")).agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings")
     )
@@ -224,7 +223,6 @@ def latest_rating_per_user_song(spark: SparkSession, source_dir: str) -> DataFra
     r = (
         counted.where(F.col("userID").isNotNull() & F.col("songID").isNotNull())
         .select("userID", "songID", "rating_value", "ts", "partition", "seq")
-        .dropDuplicates(["partition", "seq"])
     )
     from encore.functions.columns import order_struct
 

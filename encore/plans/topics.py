@@ -9,7 +9,7 @@ from encore.functions.columns import rating_value, utc_day
 from encore.operators.scan import ordered_scan
 from encore.plans.catalog import raw_topic
 from encore.schemas import DETAILS, GENRES, RATINGS, TOPIC_FIELDS
-from encore.sources.codec import decode, decode_with_reason, encode, rejected
+from encore.sources.codec import decode, decoded_records, encode, rejected
 from encore.sources.topics import distinct_records
 
 ALL_TOPICS = (RATINGS, "attribute_records", GENRES, DETAILS)
@@ -20,36 +20,36 @@ def topic_records(spark: SparkSession, source_dir: str, topic: str = RATINGS) ->
     return distinct_records(raw_topic(spark, source_dir, topic))
 
 
-def decoded_records(raw: DataFrame, topic: str) -> DataFrame:
+def typed_rows(raw: DataFrame, topic: str) -> DataFrame:
     """Records whose value decodes: envelope, ``deleted`` and the typed fields."""
     cols = ["key", "ts", "partition", "seq", "deleted", *TOPIC_FIELDS[topic]]
-    return decode(raw, TOPIC_FIELDS[topic]).select(*cols).dropDuplicates(["partition", "seq"])
+    return decode(raw, TOPIC_FIELDS[topic]).select(*cols)
 
 
 def decoded_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating records as typed rows (userID, songID, rating), deletions marked."""
-    return decoded_records(raw_topic(spark, source_dir, RATINGS), RATINGS)
+    return typed_rows(raw_topic(spark, source_dir, RATINGS), RATINGS)
 
 
 def decoded_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Song-attribute changelog records as typed rows, tombstones marked."""
-    return decoded_records(raw_topic(spark, source_dir, "attribute_records"), "attribute_records")
+    return typed_rows(raw_topic(spark, source_dir, "attribute_records"), "attribute_records")
 
 
 def decoded_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Genre changelog records as typed rows, tombstones marked."""
-    return decoded_records(raw_topic(spark, source_dir, GENRES), GENRES)
+    return typed_rows(raw_topic(spark, source_dir, GENRES), GENRES)
 
 
 def decoded_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched-rating records as typed rows with the details schema."""
-    return decoded_records(raw_topic(spark, source_dir, DETAILS), DETAILS)
+    return typed_rows(raw_topic(spark, source_dir, DETAILS), DETAILS)
 
 
 def rejected_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every malformed record of the four topics, with a reason."""
     parts = [
-        rejected(raw_topic(spark, source_dir, t), TOPIC_FIELDS[t], t).dropDuplicates(["partition", "seq"])
+        rejected(raw_topic(spark, source_dir, t), TOPIC_FIELDS[t], t)
         for t in ALL_TOPICS
     ]
     out = parts[0]
@@ -60,7 +60,7 @@ def rejected_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def typed_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rating text of each live detail record, typed or marked invalid."""
-    d = decoded_records(raw_topic(spark, source_dir, DETAILS), DETAILS).where(~F.col("deleted"))
+    d = typed_rows(raw_topic(spark, source_dir, DETAILS), DETAILS).where(~F.col("deleted"))
     v = rating_value("rating")
     return d.select("partition", "seq", "rating", v.isNotNull().alias("valid"), v.alias("rating_value"))
 
@@ -69,12 +69,12 @@ def quarantine_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Malformed records and invalid ratings per topic, kind and UTC day."""
     parts = []
     for t in ALL_TOPICS:
-        d = decode_with_reason(raw_topic(spark, source_dir, t), TOPIC_FIELDS[t])
+        d = decoded_records(raw_topic(spark, source_dir, t), TOPIC_FIELDS[t])
         kind = F.when(F.col("reason").isNotNull(), F.lit("malformed"))
         if "rating" in TOPIC_FIELDS[t]:
             kind = kind.when(~F.col("deleted") & rating_value("rating").isNull(), F.lit("invalid_rating"))
         p = d.select(F.lit(t).alias("topic"), kind.alias("kind"), "ts", "partition", "seq").where(F.col("kind").isNotNull())
-        parts.append(p.dropDuplicates(["partition", "seq"]))
+        parts.append(p)
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
@@ -90,7 +90,7 @@ def key_field_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
         m = d.where(F.col("key").isNotNull() & ~F.col("deleted") & ~F.col(field).eqNullSafe(F.col("key")))
         parts.append(
             m.select(F.lit(t).alias("topic"), "partition", "seq", "key", F.col(field).alias("field_value"))
-            .dropDuplicates(["partition", "seq"])
+            
         )
     u = parts[0]
     for p in parts[1:]:
@@ -125,5 +125,5 @@ def redelivered_records(spark: SparkSession, source_dir: str, topic: str = RATIN
 
 def details_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded details encoded back to keyed JSON (null for deleted rows)."""
-    d = decoded_records(raw_topic(spark, source_dir, DETAILS), DETAILS)
+    d = typed_rows(raw_topic(spark, source_dir, DETAILS), DETAILS)
     return d.select("key", encode(d, TOPIC_FIELDS[DETAILS]).alias("value"), "ts", "partition", "seq")

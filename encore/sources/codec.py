@@ -51,96 +51,110 @@ def tombstone(value: Column) -> Column:
     return value.isNull() | (value == F.lit("null"))
 
 
-def reject_reason(value: Column, fields: Sequence[str]) -> tuple[Column, Column]:
-    """(parsed struct, reason) for a raw value; reason is null when it decodes."""
-    parsed = F.from_json(value, _string_struct(fields, _CORRUPT), STRICT_JSON)
-    names = F.json_object_keys(value)
+def _reason(value: Column, parsed: Column, names: Column, fields: Sequence[str]) -> Column:
+    """Why a raw value is malformed, or null when it decodes (tombstones too)."""
     unknown = F.array_except(names, F.array(*[F.lit(f) for f in fields]))
     looks_nested = F.lit(False)
     for f in fields:
         s = parsed[f]
         looks_nested = looks_nested | s.startswith("{") | s.startswith("[")
+    # Only values whose decoded text starts like JSON structure are parsed
+    # again, as VARIANT, to tell a nested value from a string that starts
+    # with a brace.
     as_variant = F.from_json(value, ", ".join(f"`{f}` VARIANT" for f in fields), STRICT_JSON)
     nested = F.lit(False)
     for f in fields:
         kind = F.schema_of_variant(as_variant[f])
         nested = nested | kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    reason = (
+    return (
         F.when(tombstone(value), F.lit(None).cast("string"))
         .when(value == F.lit(""), F.lit(REASON_EMPTY))
         .when(parsed.isNull() | parsed[_CORRUPT].isNotNull() | names.isNull(), F.lit(REASON_NOT_OBJECT))
         .when(F.size(unknown) > 0, F.concat(F.lit(REASON_UNKNOWN_FIELD + " "), F.element_at(unknown, 1)))
         .when(looks_nested & F.coalesce(nested, F.lit(False)), F.lit(REASON_NESTED))
     )
-    return parsed, reason
 
 
 def decode_with_reason(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every row with ``deleted``, the decoded fields and ``reason``.
 
     ``reason`` is null for a row that decodes (tombstones included). Fields
-    are null for tombstones and malformed rows. Envelope columns other than
-    ``value`` are kept as stored.
+    are null for tombstones. Envelope columns other than ``value`` are kept
+    as stored. The value is parsed once into a struct column, and the
+    fields and checks read that column.
     """
-    parsed, reason = reject_reason(F.col("value"), fields)
-    dead = tombstone(F.col("value"))
     keep = [c for c in df.columns if c != "value"]
-    out = df.select(
+    parsed = df.select(
         *keep,
         F.col("value"),
-        dead.alias("deleted"),
-        *[F.when(~dead, parsed[f]).alias(f) for f in fields],
-        reason.alias("reason"),
+        F.from_json(F.col("value"), _string_struct(fields, _CORRUPT), STRICT_JSON).alias("_parsed"),
+        F.json_object_keys(F.col("value")).alias("_names"),
+    )
+    p = F.col("_parsed")
+    return parsed.select(
+        *keep,
+        F.col("value"),
+        tombstone(F.col("value")).alias("deleted"),
+        *[p[f].alias(f) for f in fields],
+        _reason(F.col("value"), p, F.col("_names"), fields).alias("reason"),
     )
-    return out
 
 
-def decode(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Rows whose value decodes: envelope (without value), ``deleted`` and fields."""
+def decoded_records(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record (copies collapsed) with ``deleted``, fields and ``reason``.
+
+    The raw value is kept only on malformed rows, for the quarantine. Copies
+    are collapsed right after the single parse: filters on ``reason`` or on
+    decoded fields then sit above that aggregate, so the optimizer cannot
+    push them (and a copy of the parse) down to the scan.
+    """
     d = decode_with_reason(df, fields)
-    return d.where(F.col("reason").isNull()).drop("reason", "value")
+    keep = [c for c in d.columns if c != "value"]
+    d = d.select(*keep, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+    return d.dropDuplicates(["partition", "seq"])
 
 
-def rejected(df: DataFrame, fields: Sequence[str], topic: str) -> DataFrame:
-    """Quarantine rows: topic, the stored envelope and the reason."""
-    d = decode_with_reason(df, fields)
-    return d.where(F.col("reason").isNotNull()).select(
-        F.lit(topic).alias("topic"), *ENVELOPE_COLUMNS, "reason"
-    )
+def _fail_on(bad: Column, message: Column) -> Column:
+    return F.when(bad, F.raise_error(message)).otherwise(F.lit(True)).cast("boolean")
 
 
-def split_decoded(df: DataFrame, fields: Sequence[str], topic: str, on_error: str = "quarantine"):
-    """(good rows, quarantined rows) of one decoding pass.
+def split_records(records: DataFrame, topic: str, on_error: str = "quarantine"):
+    """(decoded rows, quarantine rows) from ``decoded_records`` output.
 
-    With ``on_error="fail"`` the good-row plan raises on the first malformed
-    record instead, without an extra pass over the data.
+    With ``on_error="fail"`` the decoded-row plan raises on the first
+    malformed record instead, with no extra pass over the data.
     """
-    d = decode_with_reason(df, fields)
-    bad = d.where(F.col("reason").isNotNull()).select(
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    bad = records.where(F.col("reason").isNotNull()).select(
         F.lit(topic).alias("topic"), *ENVELOPE_COLUMNS, "reason"
     )
     if on_error == "fail":
-        guard = F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(
-                F.concat(
-                    F.lit(f"malformed record in {topic} at partition "),
-                    F.col("partition").cast("string"),
-                    F.lit(" seq "),
-                    F.col("seq").cast("string"),
-                    F.lit(": "),
-                    F.col("reason"),
-                )
-            ),
-        ).otherwise(F.lit(True))
-        good = d.where(guard.cast("boolean"))
-    elif on_error == "quarantine":
-        good = d.where(F.col("reason").isNull())
+        msg = F.concat(
+            F.lit(f"malformed record in {topic} at partition "), F.col("partition").cast("string"),
+            F.lit(" seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"),
+        )
+        good = records.where(_fail_on(F.col("reason").isNotNull(), msg))
     else:
-        raise ValueError("on_error must be 'quarantine' or 'fail'")
+        good = records.where(F.col("reason").isNull())
     return good.drop("reason", "value"), bad
 
 
+def split_decoded(df: DataFrame, fields: Sequence[str], topic: str, on_error: str = "quarantine"):
+    """(decoded rows, quarantine rows) of a raw topic, copies collapsed in both."""
+    return split_records(decoded_records(df, fields), topic, on_error)
+
+
+def decode(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Records whose value decodes: envelope (without value), ``deleted`` and fields."""
+    return split_decoded(df, fields, "topic")[0]
+
+
+def rejected(df: DataFrame, fields: Sequence[str], topic: str) -> DataFrame:
+    """Quarantine rows: topic, the stored envelope and the reason."""
+    return split_decoded(df, fields, topic)[1]
+
+
 def encode(df: DataFrame, fields: Sequence[str], deleted_col: str | None = "deleted") -> Column:
     """JSON text of the given fields in order; nulls are written, deleted rows give null."""
     body = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})

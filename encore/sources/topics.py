@@ -19,12 +19,22 @@ def envelope(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Batch read of one topic stored as files, with the explicit envelope schema."""
+def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """Batch read of one topic stored as files, with the explicit envelope schema.
+
+    A topic stored in fewer splits than the cluster has cores (one large
+    row group, say) is spread round-robin first, so that decoding, the
+    costly narrow step, runs on every core. Inputs with enough splits are
+    read as they are.
+    """
     reader = spark.read.format(fmt)
     if fmt != "parquet":
         reader = reader.schema(ENVELOPE)
-    return envelope(reader.load(path))
+    df = envelope(reader.load(path))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_topic_stream(
