@@ -80,16 +80,19 @@ def decode_with_reason(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     ``reason`` is null for a row that decodes (tombstones included). Fields
     are null for tombstones. Envelope columns other than ``value`` are kept
-    as stored. The value is parsed once into a struct column, and the
-    fields and checks read that column.
+    as stored. The value is parsed once per row into a struct column, and
+    the fields and checks read that column.
     """
     keep = [c for c in df.columns if c != "value"]
-    parsed = df.select(
-        *keep,
-        F.col("value"),
+    # The parse is the output of a generator (one element per row). Filters
+    # on decoded fields then stay above it: the optimizer does not push a
+    # predicate on generator output below the generator, so it can neither
+    # repeat the parse in a pushed-down filter nor move it into the scan.
+    parse = F.struct(
         F.from_json(F.col("value"), _string_struct(fields, _CORRUPT), STRICT_JSON).alias("_parsed"),
         F.json_object_keys(F.col("value")).alias("_names"),
     )
+    parsed = df.select(*keep, F.col("value"), F.inline(F.array(parse)))
     p = F.col("_parsed")
     return parsed.select(
         *keep,
@@ -111,7 +114,10 @@ def decoded_records(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     d = decode_with_reason(df, fields)
     keep = [c for c in d.columns if c != "value"]
     d = d.select(*keep, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
-    return d.dropDuplicates(["partition", "seq"])
+    # Copies of a record are whole-row equal, so their decoded rows are too:
+    # a distinct over the row collapses them with hash aggregation (no sort,
+    # map-side partial step) instead of a sort-based first() per column.
+    return d.distinct()
 
 
 def _fail_on(bad: Column, message: Column) -> Column:

@@ -80,8 +80,12 @@ def read_kafka_topic(
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: copies share (partition, seq) and are whole-row equal."""
-    return df.dropDuplicates(["partition", "seq"])
+    """One row per record: copies share (partition, seq) and are whole-row equal.
+
+    Because copies are whole-row equal, ``distinct`` collapses them; it plans
+    as a hash aggregate with a map-side partial step and no sort.
+    """
+    return df.distinct()
 
 
 def order_of(prefix: str = "") -> Column:
