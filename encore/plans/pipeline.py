@@ -98,4 +98,27 @@ def album_summaries_json(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["raw_topic", "read_summaries", "run_pipeline", "write_summaries", "ratings_to_summaries", "album_summaries_json"]
+def artist_summaries_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist summaries as keyed JSON records for the artist-averages changelog."""
+    from encore.plans.summaries import artist_averages
+
+    a = artist_averages(spark, source_dir)
+    return a.select(
+        F.col("artistID").alias("key"),
+        encode(a, ("artistID", "averageRating", "numRatings", "songs"), deleted_col=None).alias("value"),
+    )
+
+
+def genre_summaries_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre summaries as keyed JSON records for the genre-averages changelog.
+
+    The genre id is the record key only; the value holds name, averageRating
+    and numRatings, with a null name written as null.
+    """
+    from encore.plans.summaries import genre_averages
+
+    g = genre_averages(spark, source_dir)
+    return g.select(
+        F.col("genreID").alias("key"),
+        encode(g, ("name", "averageRating", "numRatings"), deleted_col=None).alias("value"),
+    )

@@ -132,3 +132,36 @@ def test_running_means(spark, folder):
 
 def test_ratings_to_summaries(spark, folder):
     same_rows(pipeline.ratings_to_summaries(spark, folder), brute.ratings_to_summaries(folder))
+
+
+def test_summary_json_round_trips(spark, folder):
+    import json
+
+    for enc, dec, id_col, cols in (
+        (pipeline.album_summaries_json, summaries.album_averages, "albumID", ("albumID", "averageRating", "numRatings", "songs")),
+        (pipeline.artist_summaries_json, summaries.artist_averages, "artistID", ("artistID", "averageRating", "numRatings", "songs")),
+        (pipeline.genre_summaries_json, summaries.genre_averages, "genreID", ("name", "averageRating", "numRatings")),
+    ):
+        want = {r[id_col]: r for r in dec(spark, folder).collect()}
+        got = enc(spark, folder).collect()
+        assert len(got) == len(want)
+        for r in got:
+            v = json.loads(r["value"])
+            assert list(v) == list(cols)
+            w = want[r["key"]]
+            assert v["averageRating"] == w["averageRating"] and v["numRatings"] == w["numRatings"]
+            if "songs" in v:
+                assert [tuple(e.values()) for e in v["songs"]] == [tuple(e) for e in w["songs"]]
+            else:
+                assert v["name"] == w["name"]
+
+
+def test_details_json_round_trips(spark, folder):
+    from encore.schemas import DETAIL_FIELDS
+    from encore.sources.codec import decode_with_reason
+
+    enc = topics.details_json(spark, folder)
+    back = decode_with_reason(enc, DETAIL_FIELDS).select("partition", "seq", "reason", "deleted", *DETAIL_FIELDS)
+    assert back.where("reason is not null").count() == 0
+    want = [(r[2], r[3], r[4], *r[5:]) for r in brute.decoded_rows(folder, "detail_records")]
+    same_rows(back.drop("reason"), want)
