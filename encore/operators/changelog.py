@@ -47,22 +47,38 @@ def as_of(versions: DataFrame, as_of_ts) -> DataFrame:
     return versions.where(F.col("ts") <= F.lit(as_of_ts).cast("timestamp"))
 
 
-def version_intervals(versions: DataFrame, fields: Sequence[str], key: str = "key") -> DataFrame:
+def version_intervals(
+    versions: DataFrame, fields: Sequence[str], key: str = "key", skew_safe: bool = False
+) -> DataFrame:
     """One row per version with its validity interval [valid_from, valid_to).
 
     valid_to is the ts of the next version of the key by order, or null for
     the last. Versions with equal ts give the earlier one an empty interval,
     so the later one is in force at that instant.
+
+    ``skew_safe`` computes valid_to with the ordered scan instead of a window
+    per key: in reverse order, the smallest ts among a version's successors
+    is the next version's ts. A key with very many versions is then split
+    across tasks, and the checkpointed result reaches a join through a plain
+    shuffle, which AQE can split when the other side has a hot key.
     """
-    w = Window.partitionBy(key).orderBy("ts", "partition", "seq")
-    return versions.where(F.col(key).isNotNull()).select(
-        key,
-        "partition",
-        "seq",
-        F.col("ts").alias("valid_from"),
-        F.lead("ts").over(w).alias("valid_to"),
-        "deleted",
-        *fields,
+    base = versions.where(F.col(key).isNotNull())
+    if not skew_safe:
+        w = Window.partitionBy(key).orderBy("ts", "partition", "seq")
+        return base.select(
+            key, "partition", "seq", F.col("ts").alias("valid_from"),
+            F.lead("ts").over(w).alias("valid_to"), "deleted", *fields,
+        )
+    from encore.operators.scan import ordered_scan
+
+    rev = base.select(
+        key, "partition", "seq", "ts", "deleted", *fields,
+        (-F.unix_micros("ts")).alias("_rev_t"), (-F.col("partition")).alias("_rev_p"), (-F.col("seq")).alias("_rev_s"),
+    )
+    s = ordered_scan(rev, [key], ["_rev_t", "_rev_p", "_rev_s"], max_cols=["_rev_t"])
+    return s.select(
+        key, "partition", "seq", F.col("ts").alias("valid_from"),
+        F.timestamp_micros(-F.col("_scan_prevmax__rev_t")).alias("valid_to"), "deleted", *fields,
     )
 
 

@@ -36,7 +36,7 @@ def enrich(ratings: DataFrame, attribute_versions: DataFrame) -> DataFrame:
     Keeps the version link (``_v_partition``, ``_v_seq``, ``_v_deleted``)
     next to the detail columns, for audits.
     """
-    intervals = version_intervals(attribute_versions, ATTRIBUTE_FIELDS)
+    intervals = version_intervals(attribute_versions, ATTRIBUTE_FIELDS, skew_safe=True)
     j = lookup_as_of(rating_events(ratings), intervals)
     p = VERSION_PREFIX
     return j.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import rating_value
-from encore.plans.catalog import raw_topic
+
 from encore.plans.enrichment import rating_details_tables
 from encore.plans.summaries import album_summary, artist_summary, genre_summary, genre_versions, usable
 from encore.schemas import ATTRIBUTES, GENRES, RATINGS

@@ -28,3 +28,35 @@ def test_compaction_reads_only_the_envelope(spark, sf01):
 
     plan = _plan(compacted_attribute_log(spark, sf01))
     assert "ReadSchema: struct<key:string,value:string,ts:timestamp,partition:int,seq:bigint>" in plan
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_rating_key_is_split_by_the_as_of_join(spark, sf01):
+    """Without a broadcast, AQE splits the hot key's join partition; rows are unchanged."""
+    from tests.compare import rows_of
+
+    want = rows_of(enrichment.rating_details(spark, sf01))
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        df = enrichment.rating_details(spark, sf01)
+        got = rows_of(df)
+        plan = _plan(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == want
+    assert "SortMergeJoin(skew=true)" in plan
