@@ -7,16 +7,19 @@ is written as a changelog table keyed by its id.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import rating_value
 
-from encore.plans.enrichment import rating_details_tables
+from encore.plans.enrichment import DETAIL_COLUMNS, enrich
 from encore.plans.summaries import album_summary, artist_summary, genre_summary, genre_versions, usable
-from encore.schemas import ATTRIBUTES, GENRES, RATINGS
+from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES, GENRES, RATING_FIELDS, RATINGS
 from encore.session import new_work_dir
-from encore.sources.codec import encode
+from encore.sources.codec import decoded_records, encode, split_records
 from encore.sources.topics import read_topic
 
 SUMMARY_COLUMNS = ("level", "id", "name", "averageRating", "numRatings")
@@ -28,10 +31,15 @@ def details_as_records(details: DataFrame) -> DataFrame:
 
 
 def write_summaries(spark: SparkSession, details_path: str, genres_raw: DataFrame, out_dir: str, on_error: str = "quarantine") -> None:
-    """Genre, artist and album changelog tables from a stored details table."""
+    """Genre, artist and album changelog tables from a stored details table.
+
+    The three summaries are independent consumers of the stored details, so
+    their write jobs are submitted together and share the cluster.
+    """
     rows = details_as_records(spark.read.parquet(details_path))
     gv = genre_versions(genres_raw)
-    quarantine = None
+    writes = []
+    invalid_parts = []
     for level, id_col in (("genre", "genreID"), ("artist", "artistID"), ("album", "albumID")):
         counted, invalid = usable(rows, id_col, on_error)
         if level == "genre":
@@ -40,9 +48,13 @@ def write_summaries(spark: SparkSession, details_path: str, genres_raw: DataFram
             out = artist_summary(counted)
         else:
             out = album_summary(counted)
-        out.write.mode("overwrite").parquet(f"{out_dir}/{level}_averages")
-        quarantine = invalid if quarantine is None else quarantine.unionByName(invalid)
-    quarantine.dropDuplicates(["partition", "seq"]).write.mode("overwrite").parquet(f"{out_dir}/invalid_ratings")
+        writes.append((out, f"{out_dir}/{level}_averages"))
+        invalid_parts.append(invalid)
+    invalid = invalid_parts[0].unionByName(invalid_parts[1]).unionByName(invalid_parts[2]).dropDuplicates(["partition", "seq"])
+    writes.append((invalid, f"{out_dir}/invalid_ratings"))
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
+            f.result()
 
 
 def run_pipeline(
@@ -53,10 +65,22 @@ def run_pipeline(
     out_dir: str,
     on_error: str = "quarantine",
 ) -> None:
-    """Enrich once into ``out_dir/details``, then write the three summaries."""
-    details, bad = rating_details_tables(read_topic(spark, ratings_path), read_topic(spark, attributes_path), on_error)
-    details.write.mode("overwrite").parquet(f"{out_dir}/details")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    """Enrich once into ``out_dir/details``, then write the three summaries.
+
+    The decoded topics are persisted while the details and the quarantine
+    are written, so each record is parsed once.
+    """
+    ratings_rec = decoded_records(read_topic(spark, ratings_path), RATING_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    attributes_rec = decoded_records(read_topic(spark, attributes_path), ATTRIBUTE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ratings, bad_r = split_records(ratings_rec, RATINGS, on_error)
+        versions, bad_a = split_records(attributes_rec, ATTRIBUTES, on_error)
+        details = enrich(ratings, versions.where(F.col("key").isNotNull())).select(*DETAIL_COLUMNS)
+        details.write.mode("overwrite").parquet(f"{out_dir}/details")
+        bad_r.unionByName(bad_a).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    finally:
+        ratings_rec.unpersist()
+        attributes_rec.unpersist()
     write_summaries(spark, f"{out_dir}/details", read_topic(spark, genres_path), out_dir, on_error)
 
 
