@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import utc_day
 from encore.operators.changelog import latest_by_key, version_intervals
-from encore.operators.lookup import VERSION_PREFIX, filled, found, lookup_as_of, lookup_latest
+from encore.operators.lookup import VERSION_PREFIX, filled, lookup_as_of, lookup_latest
 from encore.plans.catalog import decoded_topic, keyed_versions, raw_topic
 from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES, RATING_FIELDS, RATINGS
 
@@ -160,14 +160,3 @@ def daily_lookup_miss_share(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("ratings"), F.count(F.when(miss, F.lit(1))).alias("misses")
     )
     return g.select("day", "ratings", "misses", (F.col("misses") / F.col("ratings")).cast("double").alias("miss_share"))
-
-
-__all__ = [
-    "enrich",
-    "enrich_snapshot",
-    "found",
-    "rating_details",
-    "rating_details_snapshot",
-    "rating_details_tables",
-    "write_rating_details",
-]

@@ -301,6 +301,11 @@ SELECT dv."partition", dv.seq, dv.ts, dv.genreID,
   CASE WHEN gv.key IS NOT NULL AND NOT gv.deleted THEN gv.genreName ELSE 'UNKNOWN' END AS genreName
 FROM dv ASOF LEFT JOIN gv ON dv.genreID = gv.key AND dv.ts >= gv.ts"""
 
+USER_RATING_SUMMARY = f"""WITH {_D}, {_USABLE}
+SELECT userID, count(*) AS numRatings, sum(rv)::DOUBLE / count(*) AS averageRating,
+  count(DISTINCT songID) AS songs, min(ts) AS first_ts, max(ts) AS last_ts
+FROM u WHERE userID IS NOT NULL AND rv IS NOT NULL GROUP BY userID"""
+
 # Query name -> statement, for the queries whose result these state exactly.
 BY_QUERY = {
     "decoded_ratings": DECODED_RATINGS,
@@ -339,4 +344,5 @@ BY_QUERY = {
     "running_means": RUNNING_MEANS,
     "quarantine_counts": QUARANTINE_COUNTS,
     "details_with_genre_names": DETAILS_WITH_GENRE_NAMES,
+    "user_rating_summary": USER_RATING_SUMMARY,
 }

@@ -230,3 +230,25 @@ def latest_rating_per_user_song(spark: SparkSession, source_dir: str) -> DataFra
         F.max_by(F.struct("rating_value", "ts"), order_struct()).alias("_l"), F.count(F.lit(1)).alias("times")
     )
     return g.select("userID", "songID", F.col("_l.rating_value").alias("rating_value"), F.col("_l.ts").alias("ts"), "times")
+
+
+def user_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: ratings, mean rating, distinct songs rated, first and last rating time.
+
+    Usable records as everywhere (decoded, live, valid rating), with a
+    non-null userID. Songs are the decoded songID field; a null songID counts
+    as a rating but not as a song. One aggregate, partial on the map side,
+    so a user with a great many ratings adds one row per task to the shuffle,
+    plus one row per distinct (user, song) pair for the song count.
+    """
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    counted, _ = usable(rows, "userID")
+    per_song = counted.groupBy("userID", "songID").agg(
+        F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("_n"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+    )
+    g = per_song.groupBy("userID").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("numRatings"), F.count("songID").alias("songs"),
+        F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
+    )
+    return g.select("userID", "numRatings", mean(), "songs", "first_ts", "last_ts")

@@ -489,3 +489,14 @@ def ratings_to_summaries(folder):
                 name = v["genreName"] if v is not None and not v["deleted"] else UNKNOWN
             out.append((level, g, name, sum(r["rv"] for r in rs) / len(rs), len(rs)))
     return out
+
+
+def user_rating_summary(folder):
+    g = defaultdict(list)
+    for r in usable_details(folder, "userID"):
+        g[r["userID"]].append(r)
+    return [
+        (u, len(rs), sum(r["rv"] for r in rs) / len(rs), len({r["songID"] for r in rs if r["songID"] is not None}),
+         min(r["t"] for r in rs), max(r["t"] for r in rs))
+        for u, rs in g.items()
+    ]

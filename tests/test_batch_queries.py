@@ -165,3 +165,7 @@ def test_details_json_round_trips(spark, folder):
     assert back.where("reason is not null").count() == 0
     want = [(r[2], r[3], r[4], *r[5:]) for r in brute.decoded_rows(folder, "detail_records")]
     same_rows(back.drop("reason"), want)
+
+
+def test_user_rating_summary(spark, folder):
+    same_rows(summaries.user_rating_summary(spark, folder), brute.user_rating_summary(folder))

@@ -46,6 +46,7 @@ JOBS = {
     "running_means": histories.running_means,
     "quarantine_counts": topics.quarantine_counts,
     "details_with_genre_names": changelogs.details_with_genre_names,
+    "user_rating_summary": summaries.user_rating_summary,
 }
 
 
