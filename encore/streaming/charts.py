@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.summaries import mean, ranked
+from encore.session import shuffle_partitions
 from encore.sources.topics import read_topic_stream
 from encore.streaming.summaries import counted_stream, decoded_stream
 
@@ -42,7 +43,7 @@ def chart_writer(path: str, k: int):
 
 def start_top_songs_stream(
     spark: SparkSession, details_path: str, chart_path: str, checkpoint_dir: str, k: int = 50,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain the k best-rated songs chart; complete mode re-ranks every song."""
     decoded = decoded_stream(read_topic_stream(spark, details_path, max_files_per_trigger=max_files_per_trigger))
@@ -54,7 +55,8 @@ def start_top_songs_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/chart")
         .foreachBatch(chart_writer(chart_path, k))
     )
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    with shuffle_partitions(spark, state_partitions):
+        return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def merge_summary(previous: DataFrame, batch_counts: DataFrame, capacity: int) -> DataFrame:
@@ -90,7 +92,7 @@ def heavy_hitter_writer(spark: SparkSession, store: str, capacity: int):
 
 def start_heavy_hitters_stream(
     spark: SparkSession, details_path: str, store: str, checkpoint_dir: str, capacity: int = 1000,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain a bounded heavy-hitter summary of ratings per song."""
     decoded = decoded_stream(read_topic_stream(spark, details_path, max_files_per_trigger=max_files_per_trigger))
@@ -100,7 +102,8 @@ def start_heavy_hitters_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/heavy_hitters")
         .foreachBatch(heavy_hitter_writer(spark, store, capacity))
     )
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    with shuffle_partitions(spark, state_partitions):
+        return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def heavy_hitters(spark: SparkSession, store: str, share: float = 0.0075) -> DataFrame:

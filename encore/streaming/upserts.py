@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from encore.operators.changelog import latest_by_key
 from encore.plans.catalog import keyed_versions
 from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES
+from encore.session import shuffle_partitions
 from encore.sources.topics import read_topic_stream
 
 # Spark writes this file when a write job commits.
@@ -79,7 +80,7 @@ def current_rows(stored: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) ->
 
 def start_current_table_stream(
     spark: SparkSession, attributes_path: str, table: str, checkpoint_dir: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ):
     """Merge each micro-batch of the attribute changelog into the stored table."""
     from encore.streaming.summaries import decoded_stream
@@ -94,7 +95,8 @@ def start_current_table_stream(
         merge_increment(spark, table, batch, batch_id + 1)
 
     w = versions.writeStream.option("checkpointLocation", f"{checkpoint_dir}/merge").foreachBatch(merge)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    with shuffle_partitions(spark, state_partitions):
+        return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def apply_increments(spark: SparkSession, attributes_raw: DataFrame, table: str, cuts: Sequence) -> None:
