@@ -78,10 +78,11 @@ def main(argv=None) -> None:
     ap.add_argument("--source", required=True, help="folder holding <topic>.parquet tables")
     ap.add_argument("--out", required=True, help="where to write the result")
     ap.add_argument("--format", default="parquet")
+    ap.add_argument("--mode", default="errorifexists", help="save mode; existing output is kept unless overwrite is asked for")
     ap.add_argument("--master", default=None, help="master URL when not launched by spark-submit")
     args = ap.parse_args(argv)
     spark = build_session(args.master, f"encore-{args.job}")
-    JOBS[args.job](spark, args.source).write.mode("overwrite").format(args.format).save(args.out)
+    JOBS[args.job](spark, args.source).write.mode(args.mode).format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

@@ -30,7 +30,10 @@ def details_as_records(details: DataFrame) -> DataFrame:
     return details.withColumn("deleted", F.lit(False)).withColumn("rating_value", rating_value("rating"))
 
 
-def write_summaries(spark: SparkSession, details_path: str, genres_raw: DataFrame, out_dir: str, on_error: str = "quarantine") -> None:
+def write_summaries(
+    spark: SparkSession, details_path: str, genres_raw: DataFrame, out_dir: str, on_error: str = "quarantine",
+    mode: str = "errorifexists",
+) -> None:
     """Genre, artist and album changelog tables from a stored details table.
 
     The three summaries are independent consumers of the stored details, so
@@ -53,7 +56,7 @@ def write_summaries(spark: SparkSession, details_path: str, genres_raw: DataFram
     invalid = invalid_parts[0].unionByName(invalid_parts[1]).unionByName(invalid_parts[2]).dropDuplicates(["partition", "seq"])
     writes.append((invalid, f"{out_dir}/invalid_ratings"))
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for f in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
+        for f in [pool.submit(df.write.mode(mode).parquet, path) for df, path in writes]:
             f.result()
 
 
@@ -64,11 +67,14 @@ def run_pipeline(
     genres_path: str,
     out_dir: str,
     on_error: str = "quarantine",
+    mode: str = "errorifexists",
 ) -> None:
     """Enrich once into ``out_dir/details``, then write the three summaries.
 
     The decoded topics are persisted while the details and the quarantine
-    are written, so each record is parsed once.
+    are written, so each record is parsed once. ``mode`` is the save mode of
+    every table written; by default existing tables are left alone and the
+    job fails instead.
     """
     ratings_rec = decoded_records(read_topic(spark, ratings_path), RATING_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     attributes_rec = decoded_records(read_topic(spark, attributes_path), ATTRIBUTE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -76,12 +82,12 @@ def run_pipeline(
         ratings, bad_r = split_records(ratings_rec, RATINGS, on_error)
         versions, bad_a = split_records(attributes_rec, ATTRIBUTES, on_error)
         details = enrich(ratings, versions.where(F.col("key").isNotNull())).select(*DETAIL_COLUMNS)
-        details.write.mode("overwrite").parquet(f"{out_dir}/details")
-        bad_r.unionByName(bad_a).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+        details.write.mode(mode).parquet(f"{out_dir}/details")
+        bad_r.unionByName(bad_a).write.mode(mode).parquet(f"{out_dir}/rejected")
     finally:
         ratings_rec.unpersist()
         attributes_rec.unpersist()
-    write_summaries(spark, f"{out_dir}/details", read_topic(spark, genres_path), out_dir, on_error)
+    write_summaries(spark, f"{out_dir}/details", read_topic(spark, genres_path), out_dir, on_error, mode)
 
 
 def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:

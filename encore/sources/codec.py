@@ -107,9 +107,7 @@ def decoded_records(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per record (copies collapsed) with ``deleted``, fields and ``reason``.
 
     The raw value is kept only on malformed rows, for the quarantine. Copies
-    are collapsed right after the single parse: filters on ``reason`` or on
-    decoded fields then sit above that aggregate, so the optimizer cannot
-    push them (and a copy of the parse) down to the scan.
+    are collapsed right after the single parse, on the narrow decoded rows.
     """
     d = decode_with_reason(df, fields)
     keep = [c for c in d.columns if c != "value"]

@@ -107,3 +107,13 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day("ts")).collect()[0][0] == datetime.date(2025, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_keyed_json_records(spark):
+    import json
+
+    from encore.sources.sinks import keyed_json
+
+    df = spark.createDataFrame([("al1", 4.0, 3), ("al2", None, 1)], "albumID string, averageRating double, numRatings long")
+    got = {r["key"]: json.loads(r["value"]) for r in keyed_json(df, "albumID", ["averageRating", "numRatings"]).collect()}
+    assert got == {"al1": {"averageRating": 4.0, "numRatings": 3}, "al2": {"averageRating": None, "numRatings": 1}}
