@@ -19,11 +19,16 @@ def mean(sum_col: str = "_sum", count_col: str = "numRatings") -> Column:
     return (F.col(sum_col).cast("double") / F.col(count_col).cast("double")).alias("averageRating")
 
 
-def totals(df: DataFrame, id_col: str, value_col: str = "rating_value", last_order: bool = False) -> DataFrame:
-    """id, 64-bit sum, count and optionally the last order per non-null id."""
+def totals(df: DataFrame, id_col: str, value_col: str = "rating_value", last_ts: bool = False) -> DataFrame:
+    """id, 64-bit sum, count and optionally ``_last_ts`` per non-null id.
+
+    Order sorts by ts first, so the ts of a group's last record by order is
+    its greatest ts; keeping only that keeps every buffer fixed-width and the
+    aggregate hash-based.
+    """
     aggs = [F.sum(F.col(value_col).cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings")]
-    if last_order:
-        aggs.append(F.max(order_struct()).alias("_last"))
+    if last_ts:
+        aggs.append(F.max("ts").alias("_last_ts"))
     return df.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(*aggs)
 
 

@@ -54,7 +54,7 @@ def compacted_attribute_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def details_with_genre_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each live detail record with the genre name in force at its ts."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("genreID",))
     d = rows.where(F.col("genreID").isNotNull()).select("partition", "seq", "ts", "genreID")
     intervals = version_intervals(_versions(spark, source_dir, GENRES), GENRE_FIELDS)
     j = lookup_as_of(d, intervals, event_key="genreID", event_ts="ts")
@@ -76,7 +76,7 @@ def genre_rollup_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     current = current_genres(spark, source_dir)
     anc = ancestry(current.select(F.col("key").alias("id"), F.col("parentID").alias("parent")))
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
     counted, _ = usable(rows, "genreID")
     per_genre = totals(counted.select("genreID", "rating_value", "partition", "seq"), "genreID")
     j = per_genre.join(anc, per_genre["genreID"] == anc["genreID"]).select(

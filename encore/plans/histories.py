@@ -27,8 +27,8 @@ def history_entries(counted: DataFrame, id_col: str) -> DataFrame:
     return s.select(id_col, F.col(POS).alias("position"), "partition", "seq", "ts", *others)
 
 
-def _counted(spark: SparkSession, source_dir: str, id_col: str | None) -> DataFrame:
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+def _counted(spark: SparkSession, source_dir: str, id_col: str | None, cols=DETAIL_FIELDS) -> DataFrame:
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=cols)
     return usable(rows, id_col)[0]
 
 
@@ -65,4 +65,4 @@ def running_means_of(counted: DataFrame) -> DataFrame:
 
 def running_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running count and mean after each rating at every summary level."""
-    return running_means_of(_counted(spark, source_dir, None))
+    return running_means_of(_counted(spark, source_dir, None, ("rating", "genreID", "artistID", "albumID")))

@@ -20,7 +20,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _counted(spark: SparkSession, source_dir: str, id_col: str, cols) -> DataFrame:
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    fields = [c for c in dict.fromkeys(["rating", id_col, *cols]) if c != "rating_value"]
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=tuple(fields))
     return usable(rows, id_col)[0].select(id_col, "partition", "seq", *cols)
 
 

@@ -17,20 +17,35 @@ from encore.operators.changelog import as_of, latest_by_key, version_intervals
 from encore.operators.lookup import VERSION_PREFIX, found, lookup_as_of, lookup_latest
 from encore.operators.summaries import mean, ranked, totals, totals_with_history
 from encore.plans.catalog import keyed_versions, raw_topic
-from encore.schemas import DETAIL_FIELDS, DETAILS, GENRE_FIELDS, GENRES, UNKNOWN
-from encore.sources.codec import split_decoded
+from encore.schemas import DETAIL_FIELDS, DETAILS, ENVELOPE_COLUMNS, GENRE_FIELDS, GENRES, UNKNOWN
+from encore.sources.codec import decode_with_reason
 
 REASON_INVALID_RATING = "invalid rating"
 
 
-def detail_rows(details_raw: DataFrame, on_error: str = "quarantine"):
-    """(decoded, non-deleted detail rows with ``rating_value``, malformed rows).
+def detail_rows(details_raw: DataFrame, on_error: str = "quarantine", cols=DETAIL_FIELDS):
+    """(live detail rows, malformed rows), copies collapsed in both.
 
-    Copies are not yet collapsed: each summary collapses them after its own
-    projection, on the few columns it needs.
+    Live rows decode and are not tombstones. Only the fields in ``cols`` are
+    kept (with key, ts, partition and seq), and copies are collapsed on that
+    narrow projection, so a summary shuffles no field it does not use. With
+    ``rating`` among ``cols`` the rows carry ``rating_value``.
     """
-    good, bad = split_decoded(details_raw, DETAIL_FIELDS, DETAILS, on_error)
-    rows = good.where(~F.col("deleted")).withColumn("rating_value", rating_value("rating"))
+    d = decode_with_reason(details_raw, DETAIL_FIELDS)
+    bad = d.where(F.col("reason").isNotNull()).select(
+        F.lit(DETAILS).alias("topic"), *ENVELOPE_COLUMNS, "reason"
+    ).distinct()
+    if on_error == "fail":
+        msg = F.concat(F.lit("malformed record in detail_records at partition "), F.col("partition").cast("string"),
+                       F.lit(" seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
+        ok = F.when(F.col("reason").isNotNull(), F.raise_error(msg)).otherwise(F.lit(True)).cast("boolean")
+    elif on_error == "quarantine":
+        ok = F.col("reason").isNull()
+    else:
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    rows = d.where(ok & ~F.col("deleted")).select("key", "ts", "partition", "seq", *cols).distinct()
+    if "rating" in cols:
+        rows = rows.withColumn("rating_value", rating_value("rating"))
     return rows, bad
 
 
@@ -65,11 +80,12 @@ def genre_versions(genres_raw: DataFrame) -> DataFrame:
 def name_groups_at_last_rating(groups: DataFrame, genre_versions_df: DataFrame) -> DataFrame:
     """Name each genre group by the genre version in force at its last rating.
 
-    ``groups`` has genreID, _sum, numRatings and _last (the last order).
+    ``groups`` has genreID, _sum, numRatings and _last_ts (the ts of the
+    group's last record by order).
     Genres are few, so this join is small; AQE broadcasts it when it is.
     """
     intervals = version_intervals(genre_versions_df, GENRE_FIELDS)
-    g = groups.withColumn("_at", F.col("_last.ts"))
+    g = groups.withColumn("_at", F.col("_last_ts"))
     j = lookup_as_of(g, intervals, event_key="genreID", event_ts="_at")
     name = F.when(found(), F.col(VERSION_PREFIX + "genreName")).otherwise(F.lit(UNKNOWN))
     return j.select("genreID", name.alias("name"), mean(), "numRatings")
@@ -78,12 +94,12 @@ def name_groups_at_last_rating(groups: DataFrame, genre_versions_df: DataFrame)
 def genre_summary(counted: DataFrame, genre_versions_df: DataFrame) -> DataFrame:
     """genreID, name, averageRating, numRatings from counted detail rows."""
     rows = counted.select("genreID", "rating_value", "ts", "partition", "seq")
-    return name_groups_at_last_rating(totals(rows, "genreID", last_order=True), genre_versions_df)
+    return name_groups_at_last_rating(totals(rows, "genreID", last_ts=True), genre_versions_df)
 
 
 def genre_averages_tables(details_raw: DataFrame, genres_raw: DataFrame, on_error: str = "quarantine"):
     """(genre averages, quarantine) from the raw details and genre topics."""
-    rows, bad = detail_rows(details_raw, on_error)
+    rows, bad = detail_rows(details_raw, on_error, ("rating", "genreID"))
     counted, invalid = usable(rows, "genreID", on_error)
     return genre_summary(counted, genre_versions(genres_raw)), bad.unionByName(invalid)
 
@@ -102,7 +118,7 @@ def genre_averages_as_of(spark: SparkSession, source_dir: str, as_of_ts: str = "
 
 def genre_averages_current_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Genre averages named by the current genre table instead."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
     counted, _ = usable(rows, "genreID")
     g = totals(counted.select("genreID", "rating_value", "partition", "seq"), "genreID")
     latest = latest_by_key(genre_versions(raw_topic(spark, source_dir, GENRES)), GENRE_FIELDS)
@@ -158,7 +174,7 @@ def album_averages_as_shipped(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _lean(spark: SparkSession, source_dir: str, id_col: str) -> DataFrame:
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", id_col))
     counted, _ = usable(rows, id_col)
     g = totals(counted.select(id_col, "rating_value", "partition", "seq"), id_col)
     return g.select(id_col, mean(), "numRatings")
@@ -199,7 +215,7 @@ def top_genres(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
 
 def genre_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count of each rating value per genre."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
     counted, _ = usable(rows, "genreID")
     r = counted.select("genreID", "rating_value", "partition", "seq")
     return r.groupBy("genreID", "rating_value").agg(F.count(F.lit(1)).alias("ratings"))
@@ -207,7 +223,7 @@ def genre_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_genre_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings and mean rating per genre per UTC day of the record's ts."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
     counted, _ = usable(rows, "genreID")
     r = counted.select("genreID", "rating_value", "ts", "partition", "seq")
     g = r.groupBy("genreID", utc_day("ts").alias("day")).agg(
@@ -218,7 +234,7 @@ def daily_genre_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_rating_per_user_song(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's last rating of each song, with how often they rated it."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "userID", "songID"))
     counted, _ = usable(rows, None)
     r = (
         counted.where(F.col("userID").isNotNull() & F.col("songID").isNotNull())
@@ -241,7 +257,7 @@ def user_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     so a user with a great many ratings adds one row per task to the shuffle,
     plus one row per distinct (user, song) pair for the song count.
     """
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS))
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "userID", "songID"))
     counted, _ = usable(rows, "userID")
     per_song = counted.groupBy("userID", "songID").agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("_n"),
