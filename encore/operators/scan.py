@@ -103,8 +103,14 @@ def ordered_scan(
     spark = df.sparkSession
     checkpoint_root(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = df.repartitionByRange(n, *group_cols, *order_cols).sortWithinPartitions(*group_cols, *order_cols)
+    # Without a fixed count AQE sizes the range partitions from the data; it
+    # only merges adjacent ranges, so every task still holds one contiguous
+    # range of (group, order).
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *group_cols, *order_cols)
+    else:
+        ranged = df.repartitionByRange(*group_cols, *order_cols)
+    sorted_rows = ranged.sortWithinPartitions(*group_cols, *order_cols)
 
     fields = list(df.schema.fields) + [T.StructField(PID, T.IntegerType()), T.StructField(POS, T.LongType())]
     fields += [T.StructField("_scan_sum_" + c, T.LongType()) for c in sum_cols]
