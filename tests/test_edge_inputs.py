@@ -13,7 +13,8 @@ from encore.sources.topics import kafka_envelope
 FIELDS = ("a", "b")
 TS = datetime.datetime(2025, 3, 1, tzinfo=datetime.timezone.utc)
 
-# (raw value, expected: None for malformed, else (deleted, a, b))
+# (raw value, expected: None for malformed, else (deleted, a, b)). The values,
+# many deliberately broken, are made up for the test.
 CASES = [
     (None, (True, None, None)),
     ("null", (True, None, None)),
@@ -60,6 +61,7 @@ def test_decoding(decoded, i):
         assert (r["deleted"], r["a"], r["b"]) == want
 
 
+# Rating texts made up for the test, with the integer each should give.
 RATINGS = [
     ("5", 5), ("+4", 4), ("-1", -1), ("007", 7), ("0", 0), ("10", 10), ("-2147483648", -(2**31)),
     (" 5", None), ("5\n", None), ("4.5", None), ("", None), ("abc", None), ("true", None),

@@ -82,6 +82,7 @@ def test_running_means(topics):
 
 
 def test_fail_mode_raises_on_malformed(spark, topics):
+    # A single-quoted value, deliberately malformed and made up for the test.
     bad = spark.createDataFrame([("s1", "{'userID':'u'}", golden.at(30), 0, 30)], ENVELOPE)
     details, _ = rating_details_tables(topics["ratings"].unionByName(bad), topics["attributes"], on_error="fail")
     with pytest.raises(Exception, match="malformed record"):
