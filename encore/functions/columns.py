@@ -52,8 +52,8 @@ def fill_on_miss(matched: Column, value: Column) -> Column:
 def detail_entry(artist_id: Column | str = "artistID", fields: Sequence[str] = DETAIL_FIELDS) -> Column:
     """The six-field history entry of one enriched rating.
 
-    ``artist_id`` fills the artistID slot; the album summary as originally
-    shipped puts the album id there.
+    ``artist_id`` fills the artistID slot; the as-shipped layout of the
+    album changelog puts the album id there.
     """
     cols = []
     for f in fields:

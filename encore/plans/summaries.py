@@ -140,7 +140,8 @@ def album_summary(counted: DataFrame, album_id_as_artist: bool = False) -> DataF
     """albumID, averageRating, numRatings and the ordered history.
 
     Each entry carries its record's own artistID; ``album_id_as_artist``
-    reproduces the original job, which wrote the album id into that slot.
+    gives the as-shipped layout of the album changelog instead, with the
+    album id in that slot.
     """
     entry = detail_entry("albumID" if album_id_as_artist else "artistID")
     return totals_with_history(_history_rows(counted, "albumID"), "albumID", entry)
