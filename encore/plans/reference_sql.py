@@ -306,6 +306,29 @@ SELECT userID, count(*) AS numRatings, sum(rv)::DOUBLE / count(*) AS averageRati
   count(DISTINCT songID) AS songs, min(ts) AS first_ts, max(ts) AS last_ts
 FROM u WHERE userID IS NOT NULL AND rv IS NOT NULL GROUP BY userID"""
 
+# Ancestors by a recursive walk up the parent links of current genres; the
+# path walked so far stops a cycle, and each pair keeps its smallest depth.
+_ANCESTRY = f"""{_G},
+cur AS ({_current('g', GENRE_FIELDS)}),
+anc(genreID, ancestorID, depth, path) AS (
+  SELECT key, key, 0, [key] FROM cur
+  UNION ALL
+  SELECT a.genreID, c.key, a.depth + 1, list_append(a.path, c.key)
+  FROM anc a JOIN cur p ON p.key = a.ancestorID JOIN cur c ON c.key = p.parentID
+  WHERE NOT list_contains(a.path, c.key)
+),
+pairs AS (SELECT genreID, ancestorID, CAST(min(depth) AS INTEGER) AS depth FROM anc GROUP BY 1, 2)"""
+
+GENRE_ANCESTRY = f"""WITH RECURSIVE {_ANCESTRY}
+SELECT genreID, ancestorID, depth FROM pairs"""
+
+GENRE_ROLLUP_AVERAGES = f"""WITH RECURSIVE {_ANCESTRY}, {_D}, {_USABLE},
+per AS (SELECT genreID, sum(rv) AS s, count(*) AS n FROM u WHERE genreID IS NOT NULL AND rv IS NOT NULL GROUP BY 1)
+SELECT pairs.ancestorID AS genreID, cur.genreName AS name, sum(per.s)::DOUBLE / sum(per.n) AS averageRating,
+  sum(per.n) AS numRatings
+FROM pairs JOIN per ON per.genreID = pairs.genreID JOIN cur ON cur.key = pairs.ancestorID
+GROUP BY pairs.ancestorID, cur.genreName"""
+
 # Query name -> statement, for the queries whose result these state exactly.
 BY_QUERY = {
     "decoded_ratings": DECODED_RATINGS,
@@ -345,4 +368,6 @@ BY_QUERY = {
     "quarantine_counts": QUARANTINE_COUNTS,
     "details_with_genre_names": DETAILS_WITH_GENRE_NAMES,
     "user_rating_summary": USER_RATING_SUMMARY,
+    "genre_ancestry": GENRE_ANCESTRY,
+    "genre_rollup_averages": GENRE_ROLLUP_AVERAGES,
 }
