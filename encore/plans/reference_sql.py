@@ -329,6 +329,59 @@ SELECT pairs.ancestorID AS genreID, cur.genreName AS name, sum(per.s)::DOUBLE /
 FROM pairs JOIN per ON per.genreID = pairs.genreID JOIN cur ON cur.key = pairs.ancestorID
 GROUP BY pairs.ancestorID, cur.genreName"""
 
+AS_OF = "TIMESTAMPTZ '2025-04-15 00:00:00+00'"
+_A_AS_OF = _decoded("a", f"(SELECT * FROM attribute_records WHERE ts <= {AS_OF})", ATTRIBUTE_FIELDS)
+_D_AS_OF = _decoded("d", f"(SELECT * FROM detail_records WHERE ts <= {AS_OF})", DETAIL_FIELDS)
+_G_AS_OF = _decoded("g", f"(SELECT * FROM genre_records WHERE ts <= {AS_OF})", GENRE_FIELDS)
+
+SONG_ATTRIBUTES_AS_OF = f"WITH {_A_AS_OF}\n{_current('a', ATTRIBUTE_FIELDS)}"
+
+_GENRE_AVERAGES_BODY = GENRE_AVERAGES[GENRE_AVERAGES.index(_USABLE) + len(_USABLE):]
+GENRE_AVERAGES_AS_OF = f"WITH {_D_AS_OF}, {_G_AS_OF}, {_USABLE}{_GENRE_AVERAGES_BODY}"
+
+GENRE_AVERAGES_CURRENT_NAMES = f"""WITH {_D}, {_G}, {_USABLE},
+grp AS (
+  SELECT genreID, sum(rv)::DOUBLE / count(*) AS averageRating, count(*) AS numRatings
+  FROM u WHERE genreID IS NOT NULL AND rv IS NOT NULL GROUP BY genreID
+),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts DESC, "partition" DESC, seq DESC) AS rn
+    FROM g WHERE reason IS NULL AND key IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT grp.genreID,
+  CASE WHEN last.key IS NOT NULL AND NOT last.deleted THEN last.genreName ELSE 'UNKNOWN' END AS name,
+  grp.averageRating, grp.numRatings
+FROM grp LEFT JOIN last ON grp.genreID = last.key"""
+
+# The whole chain: enrichment, then the three summaries over its rows.
+RATINGS_TO_SUMMARIES = f"""WITH {_R}, {_A}, {_G}, {_IN_FORCE},
+det AS (
+  SELECT ts, {_FILLED}, {RATING_VALUE} AS rv FROM looked
+),
+lv AS (
+  SELECT 'genre' AS level, genreID AS id, ts, rv FROM det WHERE genreID IS NOT NULL AND rv IS NOT NULL
+  UNION ALL SELECT 'artist', artistID, ts, rv FROM det WHERE artistID IS NOT NULL AND rv IS NOT NULL
+  UNION ALL SELECT 'album', albumID, ts, rv FROM det WHERE albumID IS NOT NULL AND rv IS NOT NULL
+),
+grp AS (
+  SELECT level, id, sum(rv)::DOUBLE / count(*) AS averageRating, count(*) AS numRatings, max(ts) AS last_ts
+  FROM lv GROUP BY level, id
+),
+gv AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key, ts ORDER BY "partition" DESC, seq DESC) AS rn2
+    FROM g WHERE reason IS NULL AND key IS NOT NULL
+  ) WHERE rn2 = 1
+),
+named AS (
+  SELECT grp.id, CASE WHEN gv.key IS NOT NULL AND NOT gv.deleted THEN gv.genreName ELSE 'UNKNOWN' END AS name
+  FROM (SELECT * FROM grp WHERE level = 'genre') grp ASOF LEFT JOIN gv ON grp.id = gv.key AND grp.last_ts >= gv.ts
+)
+SELECT grp.level, grp.id, CASE WHEN grp.level = 'genre' THEN named.name END AS name, grp.averageRating, grp.numRatings
+FROM grp LEFT JOIN named ON grp.level = 'genre' AND grp.id = named.id"""
+
 # Query name -> statement, for the queries whose result these state exactly.
 BY_QUERY = {
     "decoded_ratings": DECODED_RATINGS,
@@ -370,4 +423,19 @@ BY_QUERY = {
     "user_rating_summary": USER_RATING_SUMMARY,
     "genre_ancestry": GENRE_ANCESTRY,
     "genre_rollup_averages": GENRE_ROLLUP_AVERAGES,
+    "song_attributes_as_of": SONG_ATTRIBUTES_AS_OF,
+    "genre_averages_as_of": GENRE_AVERAGES_AS_OF,
+    "genre_averages_current_names": GENRE_AVERAGES_CURRENT_NAMES,
+    "ratings_to_summaries": RATINGS_TO_SUMMARIES,
+}
+
+# Stream and incremental forms whose final result equals a batch query's.
+SAME_AS_BATCH = {
+    "rating_details_stream": "rating_details",
+    "rating_details_incremental": "rating_details",
+    "genre_averages_stream": "genre_averages",
+    "current_song_attributes_stream": "current_song_attributes",
+    "song_attribute_upserts": "current_song_attributes",
+    "top_songs_stream": "top_songs",
+    "ratings_to_summaries_stream": "ratings_to_summaries",
 }
