@@ -169,3 +169,31 @@ def test_details_json_round_trips(spark, folder):
 
 def test_user_rating_summary(spark, folder):
     same_rows(summaries.user_rating_summary(spark, folder), brute.user_rating_summary(folder))
+
+
+def test_sketches_within_their_bounds(spark, folder):
+    from collections import defaultdict
+
+    from encore.plans import sketches
+
+    raters, values = defaultdict(set), defaultdict(list)
+    counts = defaultdict(int)
+    for r in brute.usable_details(folder, "albumID"):
+        counts[r["albumID"]] += 1
+        if r["userID"] is not None:
+            raters[r["albumID"]].add(r["userID"])
+    for r in brute.usable_details(folder, "artistID"):
+        values[r["artistID"]].append(r["rv"])
+    got = sketches.approx_distinct_raters_by_album(spark, folder).collect()
+    assert {r["albumID"] for r in got} == set(counts)
+    for r in got:
+        n = len(raters[r["albumID"]])
+        assert r["numRatings"] == counts[r["albumID"]]
+        assert abs(r["raters"] - n) <= max(0.05 * n, 1), (r, n)
+    med = sketches.approx_median_rating_by_artist(spark, folder).collect()
+    assert {r["artistID"] for r in med} == set(values)
+    for r in med:
+        vs = values[r["artistID"]]
+        n, m = len(vs), r["median_rating"]
+        assert r["numRatings"] == n and m in vs
+        assert sum(v <= m for v in vs) >= 0.49 * n and sum(v >= m for v in vs) >= 0.49 * n
