@@ -4,8 +4,8 @@ Each round extends every open chain by one parent link with a join, and an
 anti-join against the pairs already found drops any ancestor reached again,
 so a cycle ends its chain and every (id, ancestor) pair appears once at its
 smallest depth. Rounds stop when no chain grows; the round count is the
-longest chain, not the table size. Each round's frontier is checkpointed to
-keep the lineage short.
+longest chain, not the table size. Each round's new pairs are checkpointed,
+so the result is a union of short, materialised pieces.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ def ancestry(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
         new = step.join(found, ["genreID", "ancestorID"], "left_anti").distinct().checkpoint(eager=True)
         if new.isEmpty():
             break
-        found = found.unionByName(new).checkpoint(eager=True)
+        # A union of checkpointed pieces: its lineage stays one step deep.
+        found = found.unionByName(new)
         frontier = new
     return found
