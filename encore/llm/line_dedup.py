@@ -17,9 +17,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from encore.llm.spans import Texts, list_array
-from encore.llm.text_maps import map_texts, read_documents
+from encore.llm.text_maps import map_texts, read_documents, row_key
 from encore.session import checkpoint_root
 
 #: Words that an aligned block needs to be deleted; shorter ones recur by chance or are set phrases.
@@ -110,7 +111,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Data
     smaller doc_id; null ids come last.
     """
     checkpoint_root(docs.sparkSession)
-    keep = {"content": row_content(), "doc_id": F.col("doc_id")}
+    keep = {"content": row_key(), "doc_id": F.col("doc_id")}
     hashed = map_texts(docs, F.col("text"), keep, "hashes array<long>, words array<int>", _line_hashes)
     hashed = hashed.dropDuplicates(["content"]).checkpoint()
 
@@ -132,12 +133,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Data
     return aligned.groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
-def row_content() -> F.Column:
-    """Identifies a row by its doc_id and text; equal rows are one document."""
-    return F.md5(F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit(""))))
-
-
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     """The texts without the lines at the given positions."""
     def cut(t, gone):
@@ -158,12 +154,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS)
     through, except that ``removed_lines`` replaces a column of that name.
     """
     found = repeated_passages(docs, min_words).select(F.col("content").alias("found_content"), F.col("lines").alias("found_lines"))
-    rows = docs.select(F.struct("*").alias("row"), row_content().alias("row_content"))
-    joined = rows.join(found.hint("shuffle_hash"), F.col("row_content") == F.col("found_content"), "left")
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("own_key"))
+    joined = rows.join(found.hint("shuffle_hash"), F.col("own_key") == F.col("found_content"), "left")
     others = [_without_lines("row.text", "found_lines").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_lines"]
     return joined.select(*others, F.coalesce(F.size("found_lines"), F.lit(0)).alias("removed_lines"))
 
 
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with their columns, without passages of earlier documents; ``n_chars`` counts the new text."""
+    cleaned = remove_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return cleaned.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's id, its text without passages of earlier documents, and the number of lines removed."""
     return remove_repeated_passages(read_documents(spark, source_dir).select("doc_id", "text"))

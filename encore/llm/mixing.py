@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.text_maps import read_documents
+from encore.llm.text_maps import read_documents, row_key
 from encore.session import checkpoint_root
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -42,10 +42,9 @@ def capped_targets(sources: DataFrame, share: float = SHARE, max_epochs: float =
         (F.sum(cap).over(by_level) - cap).alias("full_before"),
         (F.sum("weight").over(everything) - F.sum("weight").over(by_level) + F.col("weight")).alias("open_weight"),
     )
-    # The level reached when all sources before this one are full; the first one that holds is it.
-    level = (F.col("wanted") - F.col("full_before")) / F.col("open_weight")
-    reached = F.min(F.when(level <= F.col("full_at"), level)).over(everything)
-    return levels.select("source", "source_size", "weight", F.least(cap, F.col("weight") * F.coalesce(reached, F.lit(float("inf")))).alias("target"))
+    # The level if just the sources before this one were full. It rises while that leaves out full ones, then falls.
+    level = F.max((F.col("wanted") - F.col("full_before")) / F.col("open_weight")).over(everything)
+    return levels.select("source", "source_size", "weight", F.least(cap, F.col("weight") * level).alias("target"))
 
 
 def mix_sources(
@@ -53,15 +52,15 @@ def mix_sources(
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): how often the mix takes it.
 
-    Returns doc_id, size, source_size, target, copies and taken (size times
-    copies). Sources in order of code points, null last, get ``weights`` in
+    Returns doc_id, row_key (identifies a row by its id and text), size,
+    source_size, target, copies and taken (size times copies). Sources in order of code points, null last, get ``weights`` in
     turn. All documents of a source are taken as often as fits its target as a
     whole; for the rest, documents are drawn in the order of a seeded hash
     until their words fill it. Null and empty texts have size 0.
     """
     checkpoint_root(docs.sparkSession)
     drawn = F.xxhash64(F.lit(seed), "doc_id")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), drawn.alias("place")).checkpoint()
+    sized = docs.select("doc_id", row_key().alias("row_key"), "source", word_count(F.col("text")).alias("size"), drawn.alias("place")).checkpoint()
     # Rows that share an id (or have none) still need an order of their own.
     sized = sized.withColumn("row_id", F.monotonically_increasing_id()).withColumn("slice", F.pmod("place", F.lit(SLICES)))
 
@@ -87,7 +86,17 @@ def mix_sources(
     middle = F.col("before") + F.sum("size").over(inside) - F.col("size") / 2
     part = planned.where(split).withColumn("once_more", (middle <= F.col("rest")).cast("long"))
     copies = (F.col("rounds") + F.col("once_more")).cast("long")
-    return whole.unionByName(part).select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    return whole.unionByName(part).select("doc_id", "row_key", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, with its columns.
+
+    Rows equal in id and text are taken equally often.
+    """
+    copies = mix_sources(docs).groupBy("row_key").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("own_key")).join(copies.hint("shuffle_hash"), F.col("own_key") == F.col("row_key"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.spans import BASE, Texts, list_array, mix, word_runs
-from encore.llm.text_maps import map_texts, read_documents
+from encore.llm.text_maps import map_texts, read_documents, row_key
 from encore.session import checkpoint_root
 
 WORDS = 5
@@ -140,20 +140,21 @@ def _verify(similarity: float):
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, class_id, n_links, keep_first.
+    """One row per row of ``docs`` (doc_id, text): doc_id, class_id, n_links, row_key, chosen.
 
     Two texts are linked if the Jaccard similarity of their sets of
     ``words``-word runs is at least ``similarity``. ``class_id`` is the
     smallest doc_id that can be reached by links; ``n_links`` counts the
     linked rows, copies included. Texts with fewer words have one run of all
     their words. Null reads as empty; texts without words are linked only to
-    equal texts. ``keep_first`` marks one row of each class.
+    equal texts. ``chosen`` marks one row of each class, the one with the
+    smallest doc_id, and ``row_key`` identifies a row by its id and text.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     bands = band_count(similarity, recall)
     text = F.coalesce(F.col("text"), F.lit(""))
-    signed = map_texts(docs, text, {"doc_id": F.col("doc_id"), "content": F.md5(text)}, "n_grams long, bands array<long>", _signatures(words, bands, ROWS))
+    signed = map_texts(docs, text, {"doc_id": F.col("doc_id"), "content": F.md5(text), "row_key": row_key()}, "n_grams long, bands array<long>", _signatures(words, bands, ROWS))
     # Row numbers stay as they are once written.
     signed = signed.checkpoint().withColumn("row_id", F.monotonically_increasing_id())
     first = F.min_by(F.struct("row_id", "doc_id", "n_grams", "bands"), F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
@@ -192,9 +193,19 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     heads = by_text.groupBy("component").agg(F.min_by(F.struct("text_id", "doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("head"))
     by_text = by_text.join(heads, "component").select("content", "head", "n_links")
     return signed.join(by_text, "content").select(
-        "doc_id", F.col("head.doc_id").alias("class_id"), "n_links", (F.col("row_id") == F.col("head.text_id")).alias("keep_first"))
+        "doc_id", F.col("head.doc_id").alias("class_id"), "n_links", "row_key", (F.col("row_id") == F.col("head.text_id")).alias("chosen"))
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class, the row with the smallest doc_id, unchanged."""
+    chosen = similar_texts(docs).where("chosen").select(F.col("row_key").alias("chosen_key"))
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+    rows = rows.join(chosen.hint("shuffle_hash"), F.col("row_key") == F.col("chosen_key"))
+    # Rows equal in id and text share a key; one of them stays.
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+    return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
-    return similar_texts(read_documents(spark, source_dir)).drop("keep_first")
+    return similar_texts(read_documents(spark, source_dir)).select("doc_id", "class_id", "n_links")

@@ -49,6 +49,11 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
 
 
+def row_key() -> Column:
+    """Identifies a row by its doc_id and text; a null text counts as an empty one."""
+    return F.md5(F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit(""))))
+
+
 def learning_row(doc_id: Column, modulus: int, held_out: int) -> Column:
     """True for rows a model may learn from: crc32 of the id as text, mod ``modulus``, isn't ``held_out``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % modulus != held_out, F.lit(False))
