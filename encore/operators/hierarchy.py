@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from encore.session import checkpoint_root
 
 
-def ancestry(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestry(links: DataFrame) -> DataFrame:
     """(genreID, ancestorID, depth) from rows (id, parent).
 
     ``id`` values are the current nodes; a parent that is null, empty or not
@@ -33,8 +33,6 @@ def ancestry(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     depth = 0
     while True:
         depth += 1
-        if max_rounds is not None and depth > max_rounds:
-            break
         step = frontier.join(edges, frontier["ancestorID"] == edges["child"]).select(
             "genreID", F.col("parent").alias("ancestorID"), F.lit(depth).alias("depth")
         )

@@ -1,11 +1,10 @@
 """Enrichment and attribute merges in repeated batch runs.
 
-Each enrichment run takes the rating records with ts after the stored
-progress marker and up to its own cut, enriches them against the whole
-attribute changelog, writes them as one part of the details table named by
-the cut, and only then advances the marker. A run that stopped midway left
-no committed part and no new marker, so running it again writes the part
-once; re-running a finished increment finds nothing after the marker.
+Each enrichment run takes the rating records that no finished run has taken,
+however late they came and whatever their ts. It first stores their places in
+the log, then writes their details as one part of the table named by the
+run's number, and last marks the run as finished. A run that stopped midway
+has no mark, so the next one has the same number and replaces its parts.
 """
 
 from __future__ import annotations
@@ -13,58 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.plans.catalog import raw_topic
+from encore.plans.catalog import keyed_versions, raw_topic
 from encore.plans.enrichment import rating_details_tables
 from encore.schemas import ATTRIBUTES, RATINGS
 from encore.session import new_work_dir
 from encore.streaming.upserts import apply_increments, committed_versions, current_rows, merge_increment, read_stored
 
-
-def _micros(ts) -> int:
-    import datetime
-
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=datetime.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
-def read_progress(spark: SparkSession, progress_dir: str, source: str):
-    """The ts up to which ``source`` has been processed, or None."""
-    versions = committed_versions(spark, f"{progress_dir}/{source}")
-    if not versions:
-        return None
-    return spark.read.parquet(f"{progress_dir}/{source}/v={versions[-1]}").collect()[0]["up_to"]
-
-
-def write_progress(spark: SparkSession, progress_dir: str, source: str, up_to) -> None:
-    versions = committed_versions(spark, f"{progress_dir}/{source}")
-    nxt = (versions[-1] + 1) if versions else 1
-    spark.createDataFrame([(up_to,)], "up_to timestamp").coalesce(1).write.mode("overwrite").parquet(
-        f"{progress_dir}/{source}/v={nxt}"
-    )
+PLACE = ["partition", "seq"]
 
 
 def run_enrichment_increment(
-    spark: SparkSession,
-    ratings_raw: DataFrame,
-    attributes_raw: DataFrame,
-    table: str,
-    progress_dir: str,
-    up_to,
-    source: str = RATINGS,
+    spark: SparkSession, ratings_raw: DataFrame, attributes_raw: DataFrame, table: str, progress_dir: str, source: str = RATINGS
 ) -> bool:
-    """Enrich the ratings in (marker, up_to] and append them; False if nothing new."""
-    done = read_progress(spark, progress_dir, source)
-    if done is not None and _micros(up_to) <= _micros(done):
+    """Enrich the records of ``ratings_raw`` that no run has processed yet; False if there are none."""
+    finished = committed_versions(spark, f"{progress_dir}/{source}")
+    run = finished[-1] + 1 if finished else 1
+    new = ratings_raw.select(*PLACE).distinct()
+    taken = f"{progress_dir}/{source}-records"
+    if finished:
+        done = spark.read.parquet(*[f"{taken}/run={n}" for n in finished])
+        new = new.join(done, PLACE, "left_anti")
+    new.write.mode("overwrite").parquet(f"{taken}/run={run}")
+    # Read back, so that records arriving meanwhile wait for the next run.
+    new = spark.read.parquet(f"{taken}/run={run}")
+    if new.isEmpty():
         return False
-    window = F.col("ts") <= F.lit(up_to)
-    if done is not None:
-        window = window & (F.col("ts") > F.lit(done))
-    details, bad = rating_details_tables(ratings_raw.where(window), attributes_raw)
-    part = _micros(up_to)
-    details.write.mode("overwrite").parquet(f"{table}/run={part}")
-    bad.write.mode("overwrite").parquet(f"{table}_quarantine/run={part}")
-    write_progress(spark, progress_dir, source, up_to)
+    details, bad = rating_details_tables(ratings_raw.join(new, PLACE, "left_semi"), attributes_raw)
+    details.write.mode("overwrite").parquet(f"{table}/run={run}")
+    bad.write.mode("overwrite").parquet(f"{table}_quarantine/run={run}")
+    spark.range(run, run + 1).write.mode("overwrite").parquet(f"{progress_dir}/{source}/v={run}")
     return True
 
 
@@ -75,14 +51,13 @@ def _cuts(df: DataFrame, n: int) -> list:
 
 
 def rating_details_incremental(spark: SparkSession, source_dir: str, increments: int = 3) -> DataFrame:
-    """Enrich the rating topic in ``increments`` runs cut by ts; re-run one to show idempotency."""
+    """Enrich the rating topic in ``increments`` runs, each seeing the records up to a later ts."""
     work = new_work_dir(spark, "rating-details-incremental")
     ratings = raw_topic(spark, source_dir, RATINGS)
     attributes = raw_topic(spark, source_dir, ATTRIBUTES)
     cuts = _cuts(ratings, increments)
     for c in cuts:
-        run_enrichment_increment(spark, ratings, attributes, f"{work}/details", f"{work}/progress", c)
-    run_enrichment_increment(spark, ratings, attributes, f"{work}/details", f"{work}/progress", cuts[0])
+        run_enrichment_increment(spark, ratings.where(F.col("ts") <= F.lit(c)), attributes, f"{work}/details", f"{work}/progress")
     return spark.read.parquet(f"{work}/details").drop("run")
 
 
@@ -93,8 +68,6 @@ def song_attribute_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     cuts = _cuts(raw, 3)[:2]
     table = f"{work}/current"
     apply_increments(spark, raw, table, cuts)
-    from encore.plans.catalog import keyed_versions
-
     versions = keyed_versions(raw, ATTRIBUTES)[0]
     merge_increment(spark, table, versions.where(F.col("ts") > F.lit(cuts[-1])), 4)
     return current_rows(read_stored(spark, table, ()))

@@ -9,7 +9,7 @@ Ids compare byte for byte, so "UNKNOWN" and "unknown" are separate groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import detail_entry, rating_value, utc_day
@@ -77,7 +77,7 @@ def genre_versions(genres_raw: DataFrame) -> DataFrame:
     return keyed_versions(genres_raw, GENRES)[0]
 
 
-def name_groups_at_last_rating(groups: DataFrame, genre_versions_df: DataFrame) -> DataFrame:
+def name_groups_at_last_rating(groups: DataFrame, genre_versions_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Name each genre group by the genre version in force at its last rating.
 
     ``groups`` has genreID, _sum, numRatings and _last_ts (the ts of the
@@ -88,7 +88,7 @@ def name_groups_at_last_rating(groups: DataFrame, genre_versions_df: DataFrame)
     g = groups.withColumn("_at", F.col("_last_ts"))
     j = lookup_as_of(g, intervals, event_key="genreID", event_ts="_at")
     name = F.when(found(), F.col(VERSION_PREFIX + "genreName")).otherwise(F.lit(UNKNOWN))
-    return j.select("genreID", name.alias("name"), mean(), "numRatings")
+    return j.select(*keep, "genreID", name.alias("name"), mean(), "numRatings")
 
 
 def genre_summary(counted: DataFrame, genre_versions_df: DataFrame) -> DataFrame:
@@ -269,3 +269,25 @@ def user_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
     )
     return g.select("userID", "numRatings", mean(), "songs", "first_ts", "last_ts")
+
+
+def song_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings and mean per song and UTC day, with the mean over that day and the six before it."""
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "songID"))
+    counted, _ = usable(rows, "songID")
+    days = counted.groupBy("songID", utc_day("ts").alias("day")).agg(
+        F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings"))
+    week = Window.partitionBy("songID").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    trailing = F.sum("_sum").over(week).cast("double") / F.sum("numRatings").over(week)
+    return days.select("songID", "day", "numRatings", mean(), trailing.alias("trailing_mean"))
+
+
+def genre_popularity_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All genres of each UTC day by ratings that day, named as of their last rating of the day."""
+    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
+    counted, _ = usable(rows, "genreID")
+    days = counted.groupBy("genreID", utc_day("ts").alias("day")).agg(
+        F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings"), F.max("ts").alias("_last_ts"))
+    named = name_groups_at_last_rating(days, genre_versions(raw_topic(spark, source_dir, GENRES)), keep=("day",))
+    place = Window.partitionBy("day").orderBy(F.desc("numRatings"), F.desc("averageRating"), "genreID")
+    return named.select("day", F.row_number().over(place).alias("rank"), "genreID", "name", "averageRating", "numRatings")

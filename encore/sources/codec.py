@@ -54,24 +54,22 @@ def tombstone(value: Column) -> Column:
 def _reason(value: Column, parsed: Column, names: Column, fields: Sequence[str]) -> Column:
     """Why a raw value is malformed, or null when it decodes (tombstones too)."""
     unknown = F.array_except(names, F.array(*[F.lit(f) for f in fields]))
-    looks_nested = F.lit(False)
-    for f in fields:
-        s = parsed[f]
-        looks_nested = looks_nested | s.startswith("{") | s.startswith("[")
     # Only values whose decoded text starts like JSON structure are parsed
     # again, as VARIANT, to tell a nested value from a string that starts
-    # with a brace.
+    # with a brace. VARIANT refuses some nested values, such as objects that
+    # repeat a name, and never a string; so a null there is a nested value.
     as_variant = F.from_json(value, ", ".join(f"`{f}` VARIANT" for f in fields), STRICT_JSON)
     nested = F.lit(False)
     for f in fields:
-        kind = F.schema_of_variant(as_variant[f])
-        nested = nested | kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        kind = F.coalesce(F.schema_of_variant(as_variant[f]), F.lit("OBJECT"))
+        structure = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("VOID"))
+        nested = nested | ((parsed[f].startswith("{") | parsed[f].startswith("[")) & structure)
     return (
         F.when(tombstone(value), F.lit(None).cast("string"))
         .when(value == F.lit(""), F.lit(REASON_EMPTY))
         .when(parsed.isNull() | parsed[_CORRUPT].isNotNull() | names.isNull(), F.lit(REASON_NOT_OBJECT))
         .when(F.size(unknown) > 0, F.concat(F.lit(REASON_UNKNOWN_FIELD + " "), F.element_at(unknown, 1)))
-        .when(looks_nested & F.coalesce(nested, F.lit(False)), F.lit(REASON_NESTED))
+        .when(F.coalesce(nested, F.lit(False)), F.lit(REASON_NESTED))
     )
 
 

@@ -8,33 +8,32 @@ of one record, the same (partition, seq) delivered twice, are collapsed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
+SCAN_PARTITIONS = "spark.encore.scanPartitions"
+
 
 def envelope(df: DataFrame) -> DataFrame:
     """Project and cast any DataFrame carrying the envelope columns."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Batch read of one topic stored as files, with the explicit envelope schema.
 
-    A topic stored in fewer splits than the cluster has cores (one large
-    row group, say) is spread round-robin first, so that decoding, the
-    costly narrow step, runs on every core. Inputs with enough splits are
-    read as they are.
+    Decoding runs in the scan's tasks. Where a topic is stored as a few huge
+    row groups, set ``spark.encore.scanPartitions`` to spread its records
+    round-robin over so many tasks first, at the price of a shuffle.
     """
     reader = spark.read.format(fmt)
     if fmt != "parquet":
         reader = reader.schema(ENVELOPE)
     df = envelope(reader.load(path))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    partitions = int(spark.conf.get(SCAN_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_topic_stream(
@@ -88,15 +87,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def order_of(prefix: str = "") -> Column:
-    """The log order of a record: (ts, partition, seq), as one comparable struct."""
-    return F.struct(
-        F.col(prefix + "ts").alias("ts"),
-        F.col(prefix + "partition").alias("partition"),
-        F.col(prefix + "seq").alias("seq"),
-    )
-
-
 def topic_records(df: DataFrame) -> DataFrame:
     """The stored records of a topic, copies collapsed, everything else kept."""
     return distinct_records(df.select(*ENVELOPE_COLUMNS))

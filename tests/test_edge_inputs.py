@@ -27,6 +27,10 @@ CASES = [
     ('{"A":"1"}', None),
     ('{"a":{"z":1}}', None),
     ('{"a":[1]}', None),
+    ('{"a":{"z":1,"z":2}}', None),
+    ('{"a":[{"z":1,"z":2}]}', None),
+    ('{"a":"{x","b":{"z":1,"z":2}}', None),
+    ('{"a":"{\\"z\\":1}","b":"[x"}', (False, '{"z":1}', "[x")),
     ('{"a":"{x"}', (False, "{x", None)),
     ('{"a":"[1]"}', (False, "[1]", None)),
     ("{'a':'1'}", None),
