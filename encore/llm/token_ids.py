@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from array import array
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -12,37 +15,61 @@ TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins characters across a space or newline.
+    """Encodes texts with a tokenizer that never joins characters across a space or newline, and ignores case.
 
     Words repeat far more often than texts, so each distinct word is encoded
-    once and its ids are copied from then on. Marks after a word's last letter
-    are a word of their own. At most ``max_words`` words are remembered.
+    once and its ids are copied from then on. Words that differ only in the
+    marks after their last letter, or in case, share their ids. At most
+    ``max_words`` words are remembered.
     """
 
-    def __init__(self, definition: str, max_words: int = 400_000):
+    def __init__(self, definition: str, max_words: int = 700_000):
+        # Spark runs one worker per core; threads of the tokenizer's own would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        suffix = self.model.end_of_word_suffix or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.max_words = max_words
         self._forget()
 
     def _forget(self) -> None:
+        self.parts: dict[str, bytes] = {"": b""}
         self.place: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _learn_parts(self, new: set[str]) -> None:
+        """Encode words and marks, those of letters alone by quicker ways to the same ids."""
+        others = []
+        for part in new:
+            if part.isascii() and part.isalpha():  # in lower case already: nothing to normalise or split
+                self.parts[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+            else:
+                others.append(part)
+        foreign = [part for part in others if part.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(foreign), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(foreign):  # each is one word to the tokenizer too
+            self.parts.update(zip(foreign, (x.tobytes() for x in np.split(ids, ends[:-1]))))
+            others = [part for part in others if not part.isalpha()]
+        for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.parts[part] = array("I", encoded.ids).tobytes()
+
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that aren't known yet."""
-        parts: dict[str, int] = {}
         split = []
         for word in words:
             core = word.rstrip(TAIL)
-            if not core or not core[-1].isalpha():
+            if not core or not core[-1].isalpha() or "<|" in word:  # special tokens stay whole
                 core = word
-            tail = word[len(core) :]
-            split.append((parts.setdefault(core, len(parts)), parts.setdefault(tail, len(parts)) if tail else -1))
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)]
-        new = [ids[core] + ids[tail] if tail >= 0 else ids[core] for core, tail in split]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
+            split.append((core.lower() if core.isascii() else core, word[len(core) :]))
+        self._learn_parts({part for both in split for part in both if part not in self.parts})
+        ids = [self.parts[core] + self.parts[tail] for core, tail in split]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in new for i in x), np.uint32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -54,7 +81,7 @@ class WordTokenizer:
             self._forget()
             new = set(flat)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         at = np.fromiter(map(self.place.__getitem__, flat), np.int64, len(flat))
         sizes = self.starts[at + 1] - self.starts[at]
         ids = self.ids[np.repeat(self.starts[at], sizes) + ragged_range(sizes)]
