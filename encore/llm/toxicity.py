@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.quality_model import bounded_sample
-from encore.llm.spans import WHITESPACE, Texts, list_array, row_ids
-from encore.llm.text_maps import map_texts, read_documents
+from encore.llm.spans import WHITESPACE, Texts, chunks, list_array, row_ids
+from encore.llm.text_maps import bound_batches, map_texts, read_documents
 from encore.llm.text_statistics import DIGITS, PUNCTUATION
 from encore.session import checkpoint_root
 
@@ -186,8 +186,6 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from encore.llm.spans import chunks
-
         for batch in batches:
             clean = [np.zeros(0, bool)]
             for _, _, texts in chunks(batch.column(batch.num_columns - 1)):
@@ -196,8 +194,6 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str)
             kept = pa.RecordBatch.from_arrays(batch.columns[:-1], schema.names)
             yield kept.filter(pa.array(np.concatenate(clean)))
 
-    from encore.llm.text_maps import bound_batches
-
     bound_batches(spark)
     columns = [F.col(f"`{c}`") for c in docs.columns]
     return docs.select(*columns, F.lower(columns[at]).alias("lowered_text")).mapInArrow(run, schema)
