@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import argparse
 
-from encore.plans import changelogs, enrichment, histories, incremental, pipeline, sketches, summaries, topics
+from encore.plans import (
+    changelogs, enrichment, histories, incremental, pipeline, recommendations, repairs, replay, sketches, summaries, topics,
+)
 from encore.session import build_session
 
 JOBS = {
@@ -37,6 +39,13 @@ JOBS = {
     "genre_rating_histogram": summaries.genre_rating_histogram,
     "daily_genre_averages": summaries.daily_genre_averages,
     "latest_rating_per_user_song": summaries.latest_rating_per_user_song,
+    "user_rating_summary": summaries.user_rating_summary,
+    "song_rating_trend": summaries.song_rating_trend,
+    "genre_popularity_by_day": summaries.genre_popularity_by_day,
+    "details_replay_check": replay.details_replay_check,
+    "similar_songs": recommendations.similar_songs,
+    "song_recommendations": recommendations.song_recommendations,
+    "repaired_summaries": repairs.repaired_summaries,
     "artist_history_entries": histories.artist_history_entries,
     "album_history_entries": histories.album_history_entries,
     "running_means": histories.running_means,

@@ -21,26 +21,41 @@ from encore.streaming.upserts import apply_increments, committed_versions, curre
 PLACE = ["partition", "seq"]
 
 
-def run_enrichment_increment(
-    spark: SparkSession, ratings_raw: DataFrame, attributes_raw: DataFrame, table: str, progress_dir: str, source: str = RATINGS
-) -> bool:
-    """Enrich the records of ``ratings_raw`` that no run has processed yet; False if there are none."""
-    finished = committed_versions(spark, f"{progress_dir}/{source}")
+def finished_runs(spark: SparkSession, progress_dir: str, source: str) -> list[int]:
+    """Numbers of the runs over ``source`` that finished."""
+    return committed_versions(spark, f"{progress_dir}/{source}")
+
+
+def take_new_records(spark: SparkSession, raw: DataFrame, progress_dir: str, source: str) -> tuple[int, DataFrame]:
+    """The next run's number and the stored places of the records that no finished run has taken."""
+    finished = finished_runs(spark, progress_dir, source)
     run = finished[-1] + 1 if finished else 1
-    new = ratings_raw.select(*PLACE).distinct()
+    new = raw.select(*PLACE).distinct()
     taken = f"{progress_dir}/{source}-records"
     if finished:
         done = spark.read.parquet(*[f"{taken}/run={n}" for n in finished])
         new = new.join(done, PLACE, "left_anti")
     new.write.mode("overwrite").parquet(f"{taken}/run={run}")
     # Read back, so that records arriving meanwhile wait for the next run.
-    new = spark.read.parquet(f"{taken}/run={run}")
+    return run, spark.read.parquet(f"{taken}/run={run}")
+
+
+def finish_run(spark: SparkSession, progress_dir: str, source: str, run: int) -> None:
+    """Mark a run as finished, after its last write."""
+    spark.range(run, run + 1).write.mode("overwrite").parquet(f"{progress_dir}/{source}/v={run}")
+
+
+def run_enrichment_increment(
+    spark: SparkSession, ratings_raw: DataFrame, attributes_raw: DataFrame, table: str, progress_dir: str, source: str = RATINGS
+) -> bool:
+    """Enrich the records of ``ratings_raw`` that no run has processed yet; False if there are none."""
+    run, new = take_new_records(spark, ratings_raw, progress_dir, source)
     if new.isEmpty():
         return False
     details, bad = rating_details_tables(ratings_raw.join(new, PLACE, "left_semi"), attributes_raw)
     details.write.mode("overwrite").parquet(f"{table}/run={run}")
     bad.write.mode("overwrite").parquet(f"{table}_quarantine/run={run}")
-    spark.range(run, run + 1).write.mode("overwrite").parquet(f"{progress_dir}/{source}/v={run}")
+    finish_run(spark, progress_dir, source, run)
     return True
 
 
