@@ -8,6 +8,8 @@ of one record, the same (partition, seq) delivered twice, are collapsed by
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,28 @@ from encore.schemas import ENVELOPE, ENVELOPE_COLUMNS
 SCAN_PARTITIONS = "spark.encore.scanPartitions"
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on a Kafka cluster; takes the place of a folder wherever topics are read or written."""
+
+    servers: str
+    name: str
+
+
 def envelope(df: DataFrame) -> DataFrame:
     """Project and cast any DataFrame carrying the envelope columns."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_topic(spark: SparkSession, path: str | KafkaTopic, fmt: str = "parquet") -> DataFrame:
     """Batch read of one topic stored as files, with the explicit envelope schema.
 
     Decoding runs in the scan's tasks. Where a topic is stored as a few huge
     row groups, set ``spark.encore.scanPartitions`` to spread its records
     round-robin over so many tasks first, at the price of a shuffle.
     """
+    if isinstance(path, KafkaTopic):
+        return read_kafka_topic(spark, path.servers, path.name)
     reader = spark.read.format(fmt)
     if fmt != "parquet":
         reader = reader.schema(ENVELOPE)
@@ -37,9 +49,11 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def read_topic_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str | KafkaTopic, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a topic folder; new files are new records."""
+    """Streaming read of a topic; in a folder, new files are new records."""
+    if isinstance(path, KafkaTopic):
+        return read_kafka_topic(spark, path.servers, path.name, streaming=True)
     reader = spark.readStream.format(fmt).schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

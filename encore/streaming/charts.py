@@ -23,12 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.operators.summaries import mean, ranked
 from encore.session import shuffle_partitions
 from encore.sources.topics import read_topic_stream
-from encore.streaming.summaries import counted_stream, decoded_stream
+from encore.streaming.summaries import counted_rows, counted_stream, decoded_stream
 
 SUMMARY = T.StructType(
     [T.StructField("songID", T.StringType()), T.StructField("est_count", T.LongType())]
 )
 
+PARTITIONS = "partition int, last_seq long, n long"
+
 
 def chart_writer(path: str, k: int):
     """Overwrite the published chart with the top k of the full song table."""
@@ -73,19 +75,32 @@ def merge_summary(previous: DataFrame, batch_counts: DataFrame, capacity: int) -
 
 
 def heavy_hitter_writer(spark: SparkSession, store: str, capacity: int):
+    """A ``foreachBatch`` function that adds each record's first copy to the stored counters.
+
+    The records of a log partition first arrive by rising seq, so a record at
+    or below the partition's greatest seq so far is a copy. The store thus
+    holds one row per partition and at most ``capacity`` counters.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("songID").agg(F.count(F.lit(1)).cast("long").alias("est_count"))
-        n = batch.agg(F.count(F.lit(1)).cast("long").alias("n"))
         if batch_id > 0:
-            prev = spark.read.parquet(f"{store}/summary/batch_id={batch_id - 1}")
-            prev_n = spark.read.parquet(f"{store}/total/batch_id={batch_id - 1}")
+            counters = spark.read.parquet(f"{store}/summary/batch_id={batch_id - 1}")
+            partitions = spark.read.parquet(f"{store}/partitions/batch_id={batch_id - 1}")
         else:
-            prev = spark.createDataFrame([], SUMMARY)
-            prev_n = spark.createDataFrame([(0,)], "n long")
-        merged = merge_summary(prev, counts, capacity)
-        merged.write.mode("overwrite").parquet(f"{store}/summary/batch_id={batch_id}")
-        total = prev_n.unionByName(n).agg(F.sum("n").cast("long").alias("n"))
-        total.write.mode("overwrite").parquet(f"{store}/total/batch_id={batch_id}")
+            counters = spark.createDataFrame([], SUMMARY)
+            partitions = spark.createDataFrame([], PARTITIONS)
+        seen = partitions.select("partition", "last_seq")
+        new = batch.distinct().join(seen, "partition", "left").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        # The new counts per song and partition are stored first: both results come from them.
+        counts = f"{store}/counts/batch_id={batch_id}"
+        new.groupBy("partition", "songID").agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq")).write.mode(
+            "overwrite").parquet(counts)
+        counted = spark.read.parquet(counts)
+        songs = counted.groupBy("songID").agg(F.sum("n").alias("est_count"))
+        merge_summary(counters, songs, capacity).write.mode("overwrite").parquet(f"{store}/summary/batch_id={batch_id}")
+        partitions.unionByName(counted.select("partition", "last_seq", "n")).groupBy("partition").agg(
+            F.max("last_seq").alias("last_seq"), F.sum("n").alias("n")
+        ).write.mode("overwrite").parquet(f"{store}/partitions/batch_id={batch_id}")
 
     return write
 
@@ -96,7 +111,7 @@ def start_heavy_hitters_stream(
 ) -> StreamingQuery:
     """Maintain a bounded heavy-hitter summary of ratings per song."""
     decoded = decoded_stream(read_topic_stream(spark, details_path, max_files_per_trigger=max_files_per_trigger))
-    usable = counted_stream(decoded, "songID").select("songID")
+    usable = counted_rows(decoded, "songID").select("partition", "seq", "songID")
     w = (
         usable.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/heavy_hitters")
@@ -113,7 +128,8 @@ def heavy_hitters(spark: SparkSession, store: str, share: float = 0.0075) -> Dat
     of all records, so a 0.75% cut reports every song above 1% and none
     below 0.5%.
     """
-    last = spark.read.parquet(f"{store}/total").agg(F.max("batch_id")).collect()[0][0]
-    n = spark.read.parquet(f"{store}/total/batch_id={last}").collect()[0]["n"]
+    partitions = spark.read.parquet(f"{store}/partitions")
+    last = partitions.agg(F.max("batch_id")).collect()[0][0]
+    n = partitions.where(F.col("batch_id") == last).agg(F.sum("n")).collect()[0][0]
     s = spark.read.parquet(f"{store}/summary/batch_id={last}")
     return s.where(F.col("est_count") >= F.lit(n * share)).select("songID", "est_count")

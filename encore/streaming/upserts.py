@@ -23,7 +23,7 @@ from encore.operators.changelog import latest_by_key
 from encore.plans.catalog import keyed_versions
 from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES
 from encore.session import shuffle_partitions
-from encore.sources.topics import read_topic_stream
+from encore.sources.topics import KafkaTopic, read_topic_stream
 
 # Spark writes this file when a write job commits.
 COMMITTED = "_SUCCESS"
@@ -79,10 +79,13 @@ def current_rows(stored: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) ->
 
 
 def start_current_table_stream(
-    spark: SparkSession, attributes_path: str, table: str, checkpoint_dir: str,
+    spark: SparkSession, attributes_path: str | KafkaTopic, table: str, checkpoint_dir: str,
     available_now: bool = True, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ):
-    """Merge each micro-batch of the attribute changelog into the stored table."""
+    """Merge each micro-batch of the attribute changelog into the stored table.
+
+    A copy of a version never replaces it, so copies need no state of their own.
+    """
     from encore.streaming.summaries import decoded_stream
 
     raw = read_topic_stream(spark, attributes_path, max_files_per_trigger=max_files_per_trigger)
