@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import rating_value
 
+from encore.plans.catalog import decoded_topic, keyed_versions
 from encore.plans.enrichment import DETAIL_COLUMNS, enrich
 from encore.plans.summaries import album_summary, artist_summary, genre_summary, genre_versions, usable
-from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES, GENRES, RATING_FIELDS, RATINGS
+from encore.schemas import ATTRIBUTES, GENRES, RATINGS
 from encore.session import new_work_dir
-from encore.sources.codec import decoded_records, encode, split_records
+from encore.sources.codec import encode
 from encore.sources.topics import read_topic
 
 SUMMARY_COLUMNS = ("level", "id", "name", "averageRating", "numRatings")
@@ -71,22 +71,15 @@ def run_pipeline(
 ) -> None:
     """Enrich once into ``out_dir/details``, then write the three summaries.
 
-    The decoded topics are persisted while the details and the quarantine
-    are written, so each record is parsed once. ``mode`` is the save mode of
+    The quarantine is a pass of its own that shuffles only malformed records,
+    so nothing decoded has to be kept on executors. ``mode`` is the save mode of
     every table written; by default existing tables are left alone and the
     job fails instead.
     """
-    ratings_rec = decoded_records(read_topic(spark, ratings_path), RATING_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    attributes_rec = decoded_records(read_topic(spark, attributes_path), ATTRIBUTE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ratings, bad_r = split_records(ratings_rec, RATINGS, on_error)
-        versions, bad_a = split_records(attributes_rec, ATTRIBUTES, on_error)
-        details = enrich(ratings, versions.where(F.col("key").isNotNull())).select(*DETAIL_COLUMNS)
-        details.write.mode(mode).parquet(f"{out_dir}/details")
-        bad_r.unionByName(bad_a).write.mode(mode).parquet(f"{out_dir}/rejected")
-    finally:
-        ratings_rec.unpersist()
-        attributes_rec.unpersist()
+    ratings, bad_r = decoded_topic(read_topic(spark, ratings_path), RATINGS, on_error)
+    versions, bad_a = keyed_versions(read_topic(spark, attributes_path), ATTRIBUTES, on_error)
+    enrich(ratings, versions).select(*DETAIL_COLUMNS).write.mode(mode).parquet(f"{out_dir}/details")
+    bad_r.unionByName(bad_a).write.mode(mode).parquet(f"{out_dir}/rejected")
     write_summaries(spark, f"{out_dir}/details", read_topic(spark, genres_path), out_dir, on_error, mode)
 
 

@@ -10,19 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.catalog import raw_topic
-from encore.plans.summaries import detail_rows, usable
+from encore.plans.summaries import counted_ratings
 from encore.schemas import DETAILS
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% bound is 5 sigma.
-DISTINCT_RSD = 0.01
+# 2^14 buckets: a relative standard deviation below 1%. The sketch of a small group stays small.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
 
 
 def _counted(spark: SparkSession, source_dir: str, id_col: str, cols) -> DataFrame:
-    fields = [c for c in dict.fromkeys(["rating", id_col, *cols]) if c != "rating_value"]
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=tuple(fields))
-    return usable(rows, id_col)[0].select(id_col, "partition", "seq", *cols)
+    return counted_ratings(raw_topic(spark, source_dir, DETAILS), id_col, *cols)
 
 
 def approx_distinct_raters_by_album(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +28,7 @@ def approx_distinct_raters_by_album(spark: SparkSession, source_dir: str) -> Dat
     d = _counted(spark, source_dir, "albumID", ["userID"])
     return d.groupBy("albumID").agg(
         F.count(F.lit(1)).alias("numRatings"),
-        F.approx_count_distinct("userID", DISTINCT_RSD).cast("long").alias("raters"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("userID", SKETCH_BITS)), F.lit(0)).cast("long").alias("raters"),
     )
 
 

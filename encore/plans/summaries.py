@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.columns import detail_entry, rating_value, utc_day
+from encore.functions.columns import detail_entry, order_struct, rating_value, utc_day
 from encore.operators.changelog import as_of, latest_by_key, version_intervals
 from encore.operators.lookup import VERSION_PREFIX, found, lookup_as_of, lookup_latest
 from encore.operators.summaries import mean, ranked, totals, totals_with_history
@@ -72,6 +72,21 @@ def usable(rows: DataFrame, id_col: str | None, on_error: str = "quarantine"):
     return counted, quarantine
 
 
+def counted_ratings(details_raw: DataFrame, id_col: str | None, *cols: str) -> DataFrame:
+    """``rating_value``, the id and ``cols`` of the counted records, for jobs that keep no quarantine.
+
+    Everything is filtered and narrowed before copies are collapsed, so the
+    shuffle carries nothing that the job doesn't use.
+    """
+    d = decode_with_reason(details_raw, DETAIL_FIELDS)
+    live = d.where(F.col("reason").isNull() & ~F.col("deleted"))
+    if id_col:
+        live = live.where(F.col(id_col).isNotNull())
+    rated = live.withColumn("rating_value", rating_value("rating")).where(F.col("rating_value").isNotNull())
+    kept = dict.fromkeys(["partition", "seq", *([id_col] if id_col else []), *cols, "rating_value"])
+    return rated.select(*kept).distinct()
+
+
 def genre_versions(genres_raw: DataFrame) -> DataFrame:
     """Decoded, keyed genre versions, copies collapsed."""
     return keyed_versions(genres_raw, GENRES)[0]
@@ -118,8 +133,7 @@ def genre_averages_as_of(spark: SparkSession, source_dir: str, as_of_ts: str = "
 
 def genre_averages_current_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Genre averages named by the current genre table instead."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
-    counted, _ = usable(rows, "genreID")
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), "genreID")
     g = totals(counted.select("genreID", "rating_value", "partition", "seq"), "genreID")
     latest = latest_by_key(genre_versions(raw_topic(spark, source_dir, GENRES)), GENRE_FIELDS)
     j = lookup_latest(g, latest, event_key="genreID")
@@ -175,8 +189,7 @@ def album_averages_as_shipped(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _lean(spark: SparkSession, source_dir: str, id_col: str) -> DataFrame:
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", id_col))
-    counted, _ = usable(rows, id_col)
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), id_col)
     g = totals(counted.select(id_col, "rating_value", "partition", "seq"), id_col)
     return g.select(id_col, mean(), "numRatings")
 
@@ -216,16 +229,14 @@ def top_genres(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
 
 def genre_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count of each rating value per genre."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
-    counted, _ = usable(rows, "genreID")
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), "genreID")
     r = counted.select("genreID", "rating_value", "partition", "seq")
     return r.groupBy("genreID", "rating_value").agg(F.count(F.lit(1)).alias("ratings"))
 
 
 def daily_genre_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings and mean rating per genre per UTC day of the record's ts."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
-    counted, _ = usable(rows, "genreID")
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), "genreID", "ts")
     r = counted.select("genreID", "rating_value", "ts", "partition", "seq")
     g = r.groupBy("genreID", utc_day("ts").alias("day")).agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings")
@@ -235,14 +246,11 @@ def daily_genre_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_rating_per_user_song(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's last rating of each song, with how often they rated it."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "userID", "songID"))
-    counted, _ = usable(rows, None)
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), None, "userID", "songID", "ts")
     r = (
         counted.where(F.col("userID").isNotNull() & F.col("songID").isNotNull())
         .select("userID", "songID", "rating_value", "ts", "partition", "seq")
     )
-    from encore.functions.columns import order_struct
-
     g = r.groupBy("userID", "songID").agg(
         F.max_by(F.struct("rating_value", "ts"), order_struct()).alias("_l"), F.count(F.lit(1)).alias("times")
     )
@@ -258,8 +266,7 @@ def user_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     so a user with a great many ratings adds one row per task to the shuffle,
     plus one row per distinct (user, song) pair for the song count.
     """
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "userID", "songID"))
-    counted, _ = usable(rows, "userID")
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), "userID", "songID", "ts")
     per_song = counted.groupBy("userID", "songID").agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("_n"),
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),
@@ -273,8 +280,7 @@ def user_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def song_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings and mean per song and UTC day, with the mean over that day and the six before it."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "songID"))
-    counted, _ = usable(rows, "songID")
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), "songID", "ts")
     days = counted.groupBy("songID", utc_day("ts").alias("day")).agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings"))
     week = Window.partitionBy("songID").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
@@ -284,8 +290,7 @@ def song_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def genre_popularity_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """All genres of each UTC day by ratings that day, named as of their last rating of the day."""
-    rows, _ = detail_rows(raw_topic(spark, source_dir, DETAILS), cols=("rating", "genreID"))
-    counted, _ = usable(rows, "genreID")
+    counted = counted_ratings(raw_topic(spark, source_dir, DETAILS), "genreID", "ts")
     days = counted.groupBy("genreID", utc_day("ts").alias("day")).agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings"), F.max("ts").alias("_last_ts"))
     named = name_groups_at_last_rating(days, genre_versions(raw_topic(spark, source_dir, GENRES)), keep=("day",))

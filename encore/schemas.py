@@ -41,35 +41,6 @@ TOPIC_FIELDS = {
 # Marker written into the looked-up ids when a lookup finds no version.
 UNKNOWN = "UNKNOWN"
 
-DETAIL_ENTRY = T.StructType([T.StructField(f, T.StringType()) for f in DETAIL_FIELDS])
-
-
-def value_schema(fields) -> T.StructType:
-    """Struct of nullable strings, one per value field."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
-
-
-def summary_schema(id_field: str) -> T.StructType:
-    """Artist or album summary: id, mean, count and the ordered history."""
-    return T.StructType(
-        [
-            T.StructField(id_field, T.StringType()),
-            T.StructField("averageRating", T.DoubleType()),
-            T.StructField("numRatings", T.LongType()),
-            T.StructField("songs", T.ArrayType(DETAIL_ENTRY)),
-        ]
-    )
-
-
-GENRE_SUMMARY = T.StructType(
-    [
-        T.StructField("genreID", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("averageRating", T.DoubleType()),
-        T.StructField("numRatings", T.LongType()),
-    ]
-)
-
 # Output of the enrichment job (the details topic, decoded).
 RATING_DETAIL = T.StructType(
     [
