@@ -30,6 +30,8 @@ MAX_FEATURES = 160
 BEGINNINGS = (3, 4, 5, 6)
 BREAKS = WHITESPACE | PUNCTUATION | DIGITS
 FOLDS = 5
+#: Texts above this probability are rejected. On held-out rows this catches more toxic texts than one half does, at few clean ones.
+REJECTED = 0.4
 
 
 def _word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -170,12 +172,12 @@ def label_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, source_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Every document's id, category probabilities and whether it is rejected as toxic (probability over one half)."""
+    """Every document's id, category probabilities and whether it is rejected as toxic."""
     docs = read_documents(spark, source_dir) if docs is None else docs
     categories = ["junk", "toxic"]
     chain = learn_toxicity(docs, label_categories(spark, source_dir), categories)
     scores = toxicity_scores(docs, chain, categories, ["doc_id"])
-    return scores.select("doc_id", F.col("junk").alias("junk_score"), F.col("toxic").alias("toxic_score"), (F.col("toxic") > 0.5).alias("toxic"))
+    return scores.select("doc_id", F.col("junk").alias("junk_score"), F.col("toxic").alias("toxic_score"), (F.col("toxic") > REJECTED).alias("toxic"))
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -190,7 +192,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str)
             clean = [np.zeros(0, bool)]
             for _, _, texts in chunks(batch.column(batch.num_columns - 1)):
                 row, h = _word_features(texts)
-                clean.append(chain.predict(_presence(row, h, texts.rows, chain.features))[:, -1] <= 0.5)
+                clean.append(chain.predict(_presence(row, h, texts.rows, chain.features))[:, -1] <= REJECTED)
             kept = pa.RecordBatch.from_arrays(batch.columns[:-1], schema.names)
             yield kept.filter(pa.array(np.concatenate(clean)))
 
