@@ -7,7 +7,6 @@ the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -72,11 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/encore-{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a new folder under the checkpoint root for one run of a job; its first write makes the folder."""
+    return f"{checkpoint_root(spark)}/encore-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager

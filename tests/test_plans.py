@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [enrichment.rating_details, summaries.genre_averages, summaries.artist_averages, summaries.album_totals]
+    "job", [enrichment.rating_details_snapshot, summaries.genre_averages, summaries.artist_averages, summaries.album_totals]
 )
 def test_no_python_in_batch_plans(spark, sf01, job):
     plan = _plan(job(spark, sf01))
