@@ -1,163 +1,132 @@
-"""Removing passages that a document shares with an earlier one, by aligning their lines.
+"""Removing passages that a document shares with an earlier one.
 
-A document is compared with the earliest holder of each of its lines. That is
-one partner per line, however many documents hold it, so frequent lines cost
-no more than rare ones. Patience diff aligns the two documents, and aligned
-blocks that are long enough are deleted from the later one.
+A text is cut into lines, and every shortest run of neighbouring lines with
+enough words gets a hash. A run that an earlier document has too is deleted
+from all later ones. These runs cover every shared passage of that length, in
+whatever order and however often it stands in either document, and a hash
+costs one row for each place it stands at.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from encore.llm.spans import Texts, list_array
+from encore.llm.spans import Texts, hash_runs, list_array
 from encore.llm.text_maps import map_texts, read_documents, row_key
-from encore.session import checkpoint_root
 
-#: Words that an aligned block needs to be deleted; shorter ones recur by chance or are set phrases.
+#: Words that a shared passage needs to be deleted; shorter ones recur by chance or are set phrases.
 MIN_BLOCK_WORDS = 20
 
 
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs that rises in both places; ``pairs`` rise in the first."""
-    tops: list[int] = []
-    piles: list[int] = []
-    before = [-1] * len(pairs)
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(tops, j)
-        before[k] = piles[at - 1] if at else -1
-        tops[at : at + 1], piles[at : at + 1] = [j], [k]
-    chain, k = [], piles[-1] if piles else -1
-    while k >= 0:
-        chain.append(pairs[k])
-        k = before[k]
-    return chain[::-1]
+def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, words, units per row) of the lines that have words, without the white space around them."""
+    start, end, per_row = texts.tokens()
+    if not len(start):
+        return start, end, start, per_row
+    breaks = np.cumsum(texts.data == 10)
+    first = np.ones(len(start), bool)
+    first[1:] = breaks[start[1:]] > breaks[start[:-1]]
+    rows = np.cumsum(per_row) - per_row
+    first[rows[per_row > 0]] = True
+    at = np.flatnonzero(first)
+    after = np.append(at[1:], len(start))
+    return start[at], end[after - 1], after - at, np.diff(np.searchsorted(start[at], texts.offsets))
 
 
-def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Aligned positions of equal items, rising in both lists.
+def shortest_runs(words: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first, end) of the runs of units with ``min_words`` words that can't lose their last unit, or can't lose their first.
 
-    Between matching ends, items found once on either side are anchors; the
-    parts between anchors are aligned in the same way.
-    """
-    found, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        place = {x: j for j, x in enumerate(b[b0:b1], b0) if once_b[x] == 1}
-        anchors = _rising([(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if once_a[x] == 1 and x in place])
-        if anchors:
-            found += anchors
-            edges = [(a0 - 1, b0 - 1), *anchors, (a1, b1)]
-            todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if k > i + 1 and m > j + 1]
-    return sorted(found)
-
-
-def repeated_lines(later: list[int], earlier: list[int], words: list[int], min_words: int = MIN_BLOCK_WORDS) -> list[int]:
-    """Positions in ``later`` of blocks that ``earlier`` has too, each with ``min_words`` words or more.
-
-    Aligned anew after each deletion, until nothing long enough is left: so
-    passages that stand in another order, or twice, are found as well.
+    ``counts`` are the units per row; no run crosses rows. Each unit of a
+    passage with enough words lies in such a run inside the passage.
     """
-    common = set(earlier)
-    # What can't match is cut down to one mark per gap, which keeps blocks apart.
-    left = [(i, x) for i, x in enumerate(later) if x in common or i == 0 or later[i - 1] in common]
-    left = [(i, x if x in common else None) for i, x in left]
-    deleted: list[int] = []
-    while True:
-        matches = patience_matches([x for _, x in left], earlier)
-        blocks: list[list[int]] = []
-        last = (-2, -2)
-        for i, j in matches:
-            if (i - 1, j - 1) != last:
-                blocks.append([])
-            blocks[-1].append(i)
-            last = (i, j)
-        gone = {i for block in blocks if sum(words[left[i][0]] for i in block) >= min_words for i in block}
-        if not gone:
-            return sorted(deleted)
-        deleted += [left[i][0] for i in gone]
-        left = [(at, None if i in gone else x) for i, (at, x) in enumerate(left)]
-
-
-def _line_hashes(texts: Texts) -> list[pa.Array]:
-    start, end, lines = texts.lines()
-    begins, _, _ = texts.tokens()
-    words = np.searchsorted(begins, end) - np.searchsorted(begins, start)
-    return [list_array(texts.hash_spans(start, end).view(np.int64), lines, pa.int64()), list_array(words, lines, pa.int32())]
-
-
-def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """(content, lines): for each text that repeats earlier passages, the positions of its lines to delete.
+    total = np.concatenate([[0], np.cumsum(words)])
+    row_end = np.repeat(np.cumsum(counts), counts)
+    row_first = row_end - np.repeat(counts, counts)
+    unit = np.arange(len(words))
+    end = np.searchsorted(total, total[:-1] + min_words)
+    first = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    right, left = end <= row_end, first >= row_first
+    runs = np.concatenate([np.stack([unit[right], end[right]], 1), np.stack([first[left], unit[left] + 1], 1)])
+    return tuple(np.unique(runs, axis=0).T) if len(runs) else (unit[:0], unit[:0])
 
-    ``content`` identifies a row by its doc_id and text. Earlier means a
-    smaller doc_id; null ids come last.
-    """
-    checkpoint_root(docs.sparkSession)
-    keep = {"content": row_key(), "doc_id": F.col("doc_id")}
-    hashed = map_texts(docs, F.col("text"), keep, "hashes array<long>, words array<int>", _line_hashes)
-    hashed = hashed.dropDuplicates(["content"]).checkpoint()
 
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
-    lines = hashed.select("content", order.alias("place"), F.explode(F.arrays_zip("hashes", "words")).alias("line")).where("line.words > 0").select(
-        "content", "place", F.col("line.hashes").alias("hash"))
-    holders = lines.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    partners = lines.join(holders.select("hash", F.col("first.content").alias("earlier")), "hash").where("content != earlier").select("content", "earlier").distinct()
+def _run_hashes(min_words: int):
+    def compute(texts: Texts) -> list[pa.Array]:
+        start, end, words, counts = _units(texts)
+        first, after = shortest_runs(words, counts, min_words)
+        hashes = hash_runs(texts.hash_spans(start, end), first, after).view(np.int64)
+        begins, ends = start[first], end[after - 1]
+        runs = np.diff(np.searchsorted(begins, texts.offsets))
+        base = np.repeat(texts.offsets[:-1], runs)
+        return [list_array(hashes, runs, pa.int64()), list_array(begins - base, runs, pa.int32()), list_array(ends - base, runs, pa.int32())]
 
-    earlier = hashed.select(F.col("content").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    pairs = partners.join(hashed.select("content", "hashes", "words"), "content").join(earlier, "earlier")
+    return compute
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [repeated_lines(a.tolist(), b.tolist(), n.tolist(), min_words) for a, b, n in zip(rows["hashes"], rows["earlier_hashes"], rows["words"])]
-            yield pd.DataFrame({"content": rows["content"], "lines": found})[[len(x) > 0 for x in found]]
 
-    aligned = pairs.select("content", "hashes", "earlier_hashes", "words").mapInPandas(align, "content string, lines array<int>")
-    return aligned.groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+def _place() -> Column:
+    """Identifies a row by its doc_id and text, and sorts by them; null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.conv(F.substring(row_key(), 1, 15), 16, 10).cast("long").alias("content"))
 
 
-@F.pandas_udf(StringType())
-def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
-    """The texts without the lines at the given positions."""
-    def cut(t, gone):
-        if gone is None:
-            return t
-        gone = set(gone.tolist())
-        return "\n".join(x for i, x in enumerate((t or "").split("\n")) if i not in gone)
+def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+    """(place, begins, ends): for each text that repeats earlier passages, the byte spans to delete; they may overlap.
 
-    return pd.Series([cut(t, g) for t, g in zip(text, lines)], dtype=object)
+    Earlier means a smaller doc_id; null ids come last.
+    """
+    hashed = map_texts(docs, F.col("text"), {"place": _place()}, "hash array<long>, begin array<int>, end array<int>", _run_hashes(min_words))
+    runs = hashed.select("place", F.explode(F.arrays_zip("hash", "begin", "end")).alias("run")).select("place", "run.*")
+    # One shuffle of narrow rows; a join with the earliest holders would write them twice.
+    held = runs.withColumn("earliest", F.min("place").over(Window.partitionBy("hash"))).where("earliest < place")
+    spans = held.groupBy("place").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    return spans.select("place", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without byte spans, and how many of its lines lost text. Lines that lost all their words go whole."""
+    data = text.encode()
+    gone = np.zeros(len(data) + 1, bool)
+    for begin, end in spans:
+        gone[begin:end] = True
+    kept, touched, at = [], 0, 0
+    for line in data.split(b"\n"):
+        cut = gone[at : at + len(line)]
+        if cut.any():
+            touched += bool(line.strip())
+            edges = np.flatnonzero(np.diff(cut, prepend=True, append=True)).reshape(-1, 2)
+            line = b" ".join(x for a, b in edges if (x := line[a:b].strip()))
+        if line or not (cut.any() or gone[at]):
+            kept.append(line)
+        at += len(cut) + 1
+    rest = b"\n".join(kept)
+    return (rest.decode() if rest.strip() else ""), touched
+
+
+@F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed_lines", IntegerType())]))
+def _cut(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    found = [(t, 0) if a is None else without_spans(t, list(zip(a.tolist(), b.tolist()))) for t, a, b in zip(text, begins, ends)]
+    return pd.DataFrame({"text": pd.Series([t for t, _ in found], dtype=object), "removed_lines": pd.Series([n for _, n in found], dtype="int32")})
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` (doc_id, text, ...) without passages that an earlier document has, plus ``removed_lines``.
 
-    A passage is a block of whole lines with ``min_words`` words or more. The
-    earliest document keeps it. Later exact copies become empty texts, and
-    stay as rows. Null and empty texts stay as they are; other columns pass
-    through, except that ``removed_lines`` replaces a column of that name.
+    A passage is a run of whole lines with ``min_words`` words or more; blank
+    lines between them don't count. The earliest document keeps it. Later exact
+    copies become empty texts, and stay as rows. Null and empty texts stay as
+    they are; other columns pass through, except that ``removed_lines``, the
+    number of lines that lost text, replaces a column of that name.
     """
-    found = repeated_passages(docs, min_words).select(F.col("content").alias("found_content"), F.col("lines").alias("found_lines"))
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("own_key"))
-    joined = rows.join(found.hint("shuffle_hash"), F.col("own_key") == F.col("found_content"), "left")
-    others = [_without_lines("row.text", "found_lines").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_lines"]
-    return joined.select(*others, F.coalesce(F.size("found_lines"), F.lit(0)).alias("removed_lines"))
+    found = repeated_passages(docs, min_words).withColumnRenamed("place", "found_place")
+    rows = docs.select(F.struct("*").alias("row"), _place().alias("own_place"))
+    joined = rows.join(found.hint("shuffle_hash"), F.col("own_place") == F.col("found_place"), "left")
+    cut = joined.select("row", _cut("row.text", "begins", "ends").alias("cut"))
+    others = [F.col("cut.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_lines"]
+    return cut.select(*others, F.col("cut.removed_lines"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -144,6 +144,15 @@ def word_runs(words: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.nd
     return mix(h), runs
 
 
+def hash_runs(items: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of every run items[first:end] of 64-bit hashes."""
+    n = len(items)
+    powers, inverse = _power_tables(n)
+    prefix = np.zeros(n + 1, np.uint64)
+    np.cumsum(items * powers[:n], out=prefix[1:])
+    return mix((prefix[end] - prefix[first]) * inverse[first])
+
+
 def row_ids(counts: np.ndarray) -> np.ndarray:
     """The row number of every item, given items per row."""
     return np.repeat(np.arange(len(counts)), counts)

@@ -114,13 +114,23 @@ def test_repeated_passages_stay_once(odd_docs, no_docs):
     assert line_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
-def test_alignment():
-    a, b = [1, 2, 3, 9, 4, 5], [4, 5, 7, 1, 2, 3]
-    assert line_dedup.patience_matches(a, b) == [(0, 3), (1, 4), (2, 5)]
-    assert line_dedup.repeated_lines(a, b, [10] * 6, 20) == [0, 1, 2, 4, 5]  # moved blocks too
-    assert line_dedup.repeated_lines(a, b, [10] * 6, 30) == [0, 1, 2]
-    assert line_dedup.repeated_lines([1, 8, 2], [1, 2], [10] * 3, 20) == []  # not side by side
-    assert line_dedup.repeated_lines([], [1], [], 1) == []
+def kept_lines(spark, *docs, min_words=20):
+    """What stays of documents whose lines are given as letters; each stands for a line of ten words."""
+    rows = [(i, "\n".join(" ".join(f"{x}{k}" for k in range(10)) for x in doc)) for i, doc in enumerate(docs)]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words).collect()
+    return ["".join(line[0] for line in r["text"].split("\n") if line) for r in sorted(got)]
+
+
+def test_moved_and_parted_lines(spark):
+    assert kept_lines(spark, "defabc", "abcxde") == ["defabc", "x"]  # moved blocks too
+    assert kept_lines(spark, "defabc", "abcxde", min_words=30) == ["defabc", "xde"]
+    assert kept_lines(spark, "ab", "axb") == ["ab", "axb"]  # not side by side
+    assert kept_lines(spark, "a", "", min_words=1) == ["a", ""]
+
+
+def test_passages_that_stand_twice(spark):
+    assert kept_lines(spark, "pxyzwxyzq", "uxyzv") == ["pxyzwxyzq", "uv"]
+    assert kept_lines(spark, "pxyzq", "uxyzwxyzv") == ["pxyzq", "uwv"]
 
 
 def test_rule_counts_against_plain_python(spark, odd, odd_docs, no_docs):
