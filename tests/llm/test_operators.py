@@ -133,6 +133,10 @@ def test_passages_that_stand_twice(spark):
     assert kept_lines(spark, "pxyzq", "uxyzwxyzv") == ["pxyzq", "uwv"]
 
 
+def test_passage_whose_lines_stand_alone_elsewhere(spark):
+    assert kept_lines(spark, "pa", "qb", "rab", "sab") == ["pa", "qb", "rab", "s"]
+
+
 def test_rule_counts_against_plain_python(spark, odd, odd_docs, no_docs):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
