@@ -1,7 +1,7 @@
 """Removing passages that a document shares with an earlier one.
 
-A text is cut into lines, and every shortest run of neighbouring lines with
-enough words gets a hash. A run that an earlier document has too is deleted
+A text is cut into sentences, which end at line ends too, and every shortest
+run of neighbouring sentences with enough words gets a hash. A run that an earlier document has too is deleted
 from all later ones. These runs cover every shared passage of that length, in
 whatever order and however often it stands in either document, and a hash
 costs one row for each place it stands at.
@@ -16,21 +16,36 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from encore.llm.spans import Texts, hash_runs, list_array
+from encore.llm.spans import Texts, byte_set, hash_runs, list_array
 from encore.llm.text_maps import map_texts, read_documents, row_key
 
 #: Words that a shared passage needs to be deleted; shorter ones recur by chance or are set phrases.
 MIN_BLOCK_WORDS = 20
+#: What ends a sentence, at the end of a word; a quote or bracket may follow.
+STOPS = [x.encode() for x in ".!?…।؟。！？"]
+CLOSING = byte_set(b"\"')]")
+
+
+def _ends_sentence(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the words data[start:end] end a sentence."""
+    end = end - (CLOSING[data[end - 1]] & (end - start > 1))
+    found = np.zeros(len(start), bool)
+    for stop in STOPS:
+        fits = end - start >= len(stop)
+        for k, byte in enumerate(reversed(stop), 1):
+            fits &= data[np.maximum(end - k, 0)] == byte
+        found |= fits
+    return found
 
 
 def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, words, units per row) of the lines that have words, without the white space around them."""
+    """(start, end, words, units per row) of the sentences, without the white space around them; a line end ends one too."""
     start, end, per_row = texts.tokens()
     if not len(start):
         return start, end, start, per_row
     breaks = np.cumsum(texts.data == 10)
     first = np.ones(len(start), bool)
-    first[1:] = breaks[start[1:]] > breaks[start[:-1]]
+    first[1:] = (breaks[start[1:]] > breaks[start[:-1]]) | _ends_sentence(texts.data, start[:-1], end[:-1])
     rows = np.cumsum(per_row) - per_row
     first[rows[per_row > 0]] = True
     at = np.flatnonzero(first)
@@ -39,9 +54,9 @@ def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def shortest_runs(words: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first, end) of the runs of units with ``min_words`` words that can't lose their last unit, or can't lose their first.
+    """(first, end) of the runs of sentences with ``min_words`` words that can't lose their last sentence, or can't lose their first.
 
-    ``counts`` are the units per row; no run crosses rows. Each unit of a
+    ``counts`` are the sentences per row; no run crosses rows. Each sentence of a
     passage with enough words lies in such a run inside the passage.
     """
     total = np.concatenate([[0], np.cumsum(words)])
@@ -115,8 +130,8 @@ def _cut(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` (doc_id, text, ...) without passages that an earlier document has, plus ``removed_lines``.
 
-    A passage is a run of whole lines with ``min_words`` words or more; blank
-    lines between them don't count. The earliest document keeps it. Later exact
+    A passage is a run of whole sentences with ``min_words`` words or more,
+    however it is cut into lines. The earliest document keeps it. Later exact
     copies become empty texts, and stay as rows. Null and empty texts stay as
     they are; other columns pass through, except that ``removed_lines``, the
     number of lines that lost text, replaces a column of that name.

@@ -137,6 +137,14 @@ def test_passage_whose_lines_stand_alone_elsewhere(spark):
     assert kept_lines(spark, "pa", "qb", "rab", "sab") == ["pa", "qb", "rab", "s"]
 
 
+def test_passage_inside_a_longer_line(spark):
+    shared = " ".join(f"Sentence {i} of a passage has these few words." for i in range(7))
+    texts = [f"Start.\n{shared}\nEnd.", f"New words first. {shared} And new ones last!\nOther line.", shared.replace("3 of", "3 from")]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(r["text"], r["removed_lines"]) for r in got.orderBy("doc_id").collect()] == [
+        (texts[0], 0), ("New words first. And new ones last!\nOther line.", 1), ("Sentence 3 from a passage has these few words.", 1)]
+
+
 def test_rule_counts_against_plain_python(spark, odd, odd_docs, no_docs):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
