@@ -45,6 +45,7 @@ BLOCKS = set(
 )
 #: A start tag on the left ends an open element on the right, if no other block lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS |= {name: {"p"} for name in BLOCKS - set(ENDS) - {"br", "body", "html"}}
 
 
@@ -92,7 +93,7 @@ class Page:
             return
         if name in BLOCKS:
             self.parent.append(node)
-            self.kind.append(" ".join([name, *sorted(marks)]))
+            self.kind.append(name)
             self.tags.append(0)
             node = len(self.parent) - 1
         self.names.append(name)
@@ -123,8 +124,8 @@ class Page:
                 self._text(" ")
         self._text(source[at:])
 
-    def article(self) -> tuple[int, set[int]]:
-        """The block that holds the article, and its further parts beside it."""
+    def article(self) -> list[bool]:
+        """For each block, whether it belongs to the article."""
         n = len(self.parent)
         chars, tags = [0] * n, list(self.tags)
         for node, text, linked in self.texts:
@@ -138,13 +139,27 @@ class Page:
         for node in range(1, n):
             sums[self.parent[node]] += density[node]
         best = max(range(n), key=lambda node: (sums[node], node if sums[node] else -node))
-        least, node = density[best], best
+        least, node, above = density[best], best, {0}
         while node:
             node = self.parent[node]
+            above.add(node)
             least = min(least, density[node])
-        # An article may be cut into parts of one kind; those at least as dense as the path up to the body belong to it.
-        beside = (k for k in range(1, n) if self.kind[k] == self.kind[best] and self.parent[k] == self.parent[best])
-        return best, {k for k in beside if density[k] >= least}
+        # An article may be cut into parts; blocks at least as dense as the path up to the body belong to it.
+        inside = [False] * n
+        for node in range(n):
+            dense = node not in above and chars[node] > 0 and density[node] >= least
+            inside[node] = node == best or dense or node > 0 and inside[self.parent[node]]
+        # So do headings before such a block, if no menu lies between.
+        links = {node for node, text, linked in self.texts if linked and text.strip()}
+        before = False
+        for node in range(n - 1, 0, -1):
+            if inside[node]:
+                before = True
+            elif self.kind[node] in HEADINGS:
+                inside[node] = before
+            elif node in links:
+                before = False
+        return inside
 
 
 def main_text(source: str | None) -> str:
@@ -154,10 +169,7 @@ def main_text(source: str | None) -> str:
     space, and blocks are joined by one space in page order.
     """
     page = Page(source or "")
-    best, parts = page.article()
-    inside = [False] * len(page.parent)
-    for node in range(len(inside)):
-        inside[node] = node == best or node in parts or (node > 0 and inside[page.parent[node]])
+    inside = page.article()
     pieces = [text for node, text, _ in page.texts if inside[node]]
     return " ".join(html.unescape("".join(pieces)).split())
 

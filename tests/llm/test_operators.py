@@ -217,6 +217,15 @@ def test_page_text():
     assert html_text.main_text("just text, 1 < 2 & 3") == "just text, 1 < 2 & 3"
 
 
+def test_article_cut_into_sections():
+    p = "<p>A paragraph of the article with a good number of words in it.</p>"
+    text = " ".join(re.findall(r">(.*?)<", p))
+    menu = "<h2>More</h2><ul><li><a href=x>One other page</a><li><a href=y>Another page</a></ul>"
+    page = f"<body>{menu}<article><h1>Title</h1><section id=a>{p * 3}</section><section id=b>{p * 2}</section></article>{menu}</body>"
+    assert html_text.main_text(page) == " ".join(["Title"] + [text] * 5)
+    assert html_text.main_text(f"<body>{menu}<h1>Title</h1><div class=content>{p * 3}</div>{menu}</body>") == " ".join(["Title"] + [text] * 3)
+
+
 def test_pages_table(spark):
     rows = [(1, "u", "<p>a b</p>"), (None, None, None), (2, "u", "")]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
