@@ -45,6 +45,12 @@ BLOCKS = set(
 )
 #: A start tag on the left ends an open element on the right, if no other block lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements that hold a whole page or article; they are never left out for their names.
+WHOLE = {"html", "body", "main", "article"}
+#: Names of readers' comments, which may be longer than the article.
+COMMENTS = set("comment comments respond disqus".split())
+#: Share of a page's text outside links from which a form or named element is a wrapper of the page.
+WRAPPER_SHARE = 0.8
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS |= {name: {"p"} for name in BLOCKS - set(ENDS) - {"br", "body", "html"}}
 
@@ -55,13 +61,19 @@ class Page:
     Inline elements count as tags of their block.
     """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, wrappers: frozenset[int] = frozenset()):
         self.parent, self.kind, self.tags = [-1], ["#root"], [0]
         self.texts: list[tuple[int, str, bool]] = []
         self.names, self.nodes = ["#root"], [0]  # the open elements, and the block of each
         self.open: Counter[str] = Counter()
         self.hidden = 0  # depth of the outermost open element outside the article
+        self.never = 0  # the same for elements that can't be wrappers of the page
+        self.seen = 0  # characters so far outside links and such elements
+        self.wrappers = wrappers  # numbers of forms and named elements to let through
+        self.maybe: list[tuple[int, int, int]] = []  # the open ones: depth, number, characters before
+        self.held: list[int] = []  # characters in each
         self._read(source)
+        self._close(1)
 
     def _close(self, depth: int) -> None:
         """Close all open elements from ``depth`` on."""
@@ -70,6 +82,11 @@ class Page:
         del self.names[depth:], self.nodes[depth:]
         if self.hidden >= depth:
             self.hidden = 0
+        if self.never >= depth:
+            self.never = 0
+        while self.maybe and self.maybe[-1][0] >= depth:
+            _, number, before = self.maybe.pop()
+            self.held[number] = self.seen - before
 
     def _end(self, name: str) -> None:
         if self.open[name]:
@@ -87,7 +104,9 @@ class Page:
                 break
         node = self.nodes[-1]
         marks = {w for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in attributes else set()
-        outside = name in OUTSIDE or marks & OUTSIDE_NAMES or name == "header" and not self.open["article"] + self.open["main"]
+        named = marks & OUTSIDE_NAMES if name not in WHOLE else set()
+        never = name in OUTSIDE - {"form"} or named & COMMENTS or name == "header" and not self.open["article"] + self.open["main"]
+        maybe = not never and (name == "form" or named)
         self.tags[node] += 1
         if name in VOID:
             return
@@ -99,10 +118,18 @@ class Page:
         self.names.append(name)
         self.nodes.append(node)
         self.open[name] += 1
-        if outside and not self.hidden:
-            self.hidden = len(self.names) - 1
+        depth = len(self.names) - 1
+        if never and not self.never:
+            self.never = depth
+        if (never or maybe and len(self.held) not in self.wrappers) and not self.hidden:
+            self.hidden = depth
+        if maybe:
+            self.maybe.append((depth, len(self.held), self.seen))
+            self.held.append(0)
 
     def _text(self, text: str) -> None:
+        if not self.never and not self.open["a"]:
+            self.seen += len(text.strip())
         if text and not self.hidden:
             self.texts.append((self.nodes[-1], text, self.open["a"] > 0))
 
@@ -124,6 +151,10 @@ class Page:
                 self._text(" ")
         self._text(source[at:])
 
+    def page_wrappers(self) -> frozenset[int]:
+        """Numbers of the forms and named elements that hold most of the page's text."""
+        return frozenset(k for k, n in enumerate(self.held) if n and n >= WRAPPER_SHARE * self.seen)
+
     def article(self) -> list[bool]:
         """For each block, whether it belongs to the article."""
         n = len(self.parent)
@@ -169,6 +200,8 @@ def main_text(source: str | None) -> str:
     space, and blocks are joined by one space in page order.
     """
     page = Page(source or "")
+    if wrappers := page.page_wrappers():
+        page = Page(source, wrappers)
     inside = page.article()
     pieces = [text for node, text, _ in page.texts if inside[node]]
     return " ".join(html.unescape("".join(pieces)).split())

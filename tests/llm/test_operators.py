@@ -226,6 +226,15 @@ def test_article_cut_into_sections():
     assert html_text.main_text(f"<body>{menu}<h1>Title</h1><div class=content>{p * 3}</div>{menu}</body>") == " ".join(["Title"] + [text] * 3)
 
 
+def test_wrappers_of_a_whole_page():
+    p = "<p>A paragraph of the article with a good number of words in it.</p>"
+    text = " ".join(re.findall(r">(.*?)<", p))
+    inner = f"<nav>Menu</nav><div>{p * 3}</div><form>Search here</form><footer>All rights</footer>"
+    for page in (f"<body><form id=f>{inner}</form></body>", f"<body class='search page'>{inner}</body>", f"<body><div class=login>{inner}</div></body>"):
+        assert html_text.main_text(page) == " ".join([text] * 3)
+    assert html_text.main_text(f"<body><div>{p}</div><div class=comments>{p * 20}</div></body>") == text
+
+
 def test_pages_table(spark):
     rows = [(1, "u", "<p>a b</p>"), (None, None, None), (2, "u", "")]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
