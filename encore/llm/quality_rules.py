@@ -5,7 +5,8 @@ or mostly repeat themselves fail at once. The others are compared with the
 bulk of the texts of their language and source: a minimum-covariance-
 determinant estimate gives centre and spread of the densest three quarters,
 and a text whose transformed statistics lie too far away by Mahalanobis
-distance is rejected.
+distance is rejected. Small groups are compared with all texts of their
+language, or with all texts if that has few too.
 """
 
 from __future__ import annotations
@@ -96,6 +97,15 @@ def _concentrate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     )
 
 
+def _fit(rows: DataFrame, few_groups: bool = False) -> DataFrame:
+    """The estimate of every group with enough rows; with ``few_groups``, rows stay where they are, however large a group is."""
+    estimate = _first_estimate(rows)
+    for _ in range(STEPS):
+        last = estimate.select("group", "centre", "inverse")
+        estimate = _concentrate(rows, F.broadcast(last) if few_groups else last)
+    return estimate.where(F.col("rows") >= LEAST_ROWS).select("group", F.struct("centre", "inverse", "median").alias("fit"))
+
+
 def quality_verdicts(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang, source): its counts and whether to keep it.
 
@@ -104,22 +114,25 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
     distance from the bulk of its language and source is at most ``cutoff``
     (in units where the group's median distance is that of normal data). Null
     and empty texts fail for want of words. A null language or source is a
-    value of its own. Groups under 30 rows have no estimate and reject nothing.
+    value of its own. Groups with under 30 rows to compare are judged by the
+    estimate of their language, then by that of all rows; only a table with
+    fewer rows than that rejects nothing more.
     """
     checkpoint_root(docs.sparkSession)
     group = F.to_json(F.struct(F.col("lang").alias("a"), F.col("source").alias("b")))
     fields = COUNTS + "".join(f", {k} double" for k in STATISTICS)
-    rows = map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id"), "group": group}, fields, _describe)
+    rows = map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id"), "group": group, "language": F.to_json(F.struct("lang"))}, fields, _describe)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).checkpoint()
 
     candidates = rows.where(~F.col("base_failed"))
-    estimate = _first_estimate(candidates)
-    for _ in range(STEPS):
-        estimate = _concentrate(candidates, estimate.select("group", "centre", "inverse"))
-    scale = F.greatest(F.col("median") / CHI2_MEDIAN, F.lit(1.0))
-    distance = F.when(F.col("rows") >= LEAST_ROWS, _distance() / scale)
-    judged = rows.join(estimate, "group", "left").withColumn("distance", distance)
+    pooled = _fit(candidates.select(F.explode(F.array("language", F.lit("all"))).alias("group"), *STATISTICS), few_groups=True).checkpoint()
+    languages = pooled.select(F.col("group").alias("language"), F.col("fit").alias("language_fit"))
+    everything = pooled.where("group = 'all'").select(F.col("fit").alias("common_fit"))
+    judged = rows.join(_fit(candidates), "group", "left").join(F.broadcast(languages), "language", "left").join(F.broadcast(everything), F.lit(True), "left")
+    judged = judged.withColumn("fit", F.coalesce("fit", "language_fit", "common_fit"))
+    scale = F.greatest(F.col("fit.median") / CHI2_MEDIAN, F.lit(1.0))
+    judged = judged.withColumn("distance", _distance("fit.centre", "fit.inverse") / scale)
     keep = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          keep.alias("kept"), "distance")

@@ -171,6 +171,16 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert sorted(r["doc_id"] for r in got.where("not kept").collect()) == list(range(900, 909))
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    rng = np.random.default_rng(6)
+    letters = np.array(list("abcdefghijklmnop"))
+    plain = [" ".join("".join(rng.choice(letters, n)) for n in rng.integers(2, 9, 120)) for _ in range(80)]
+    rows = [(i, t, "en", f"s{i % 40}") for i, t in enumerate(plain)]
+    rows += [(900, plain[0].replace(" ", "### "), "en", "s1"), (901, plain[1].replace(" ", "### "), "fr", "s2"), (902, plain[2] + " end", "fr", "s2")]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r["doc_id"] for r in got.where("not kept").collect()) == [900, 901]
+
+
 def test_held_out_accuracy(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     quality = quality_model.document_quality_scores(spark, sf01).where("held_out").join(labels, "doc_id")
