@@ -9,15 +9,17 @@ costs one row for each place it stands at.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from encore.llm.spans import Texts, byte_set, hash_runs, list_array
-from encore.llm.text_maps import map_texts, read_documents, row_key
+from encore.llm.spans import Texts, byte_set, chunks, hash_runs, list_array, mix
+from encore.llm.text_maps import bound_batches, read_documents, row_key
 
 #: Words that a shared passage needs to be deleted; shorter ones recur by chance or are set phrases.
 MIN_BLOCK_WORDS = 20
@@ -70,17 +72,51 @@ def shortest_runs(words: np.ndarray, counts: np.ndarray, min_words: int) -> tupl
     return tuple(np.unique(runs, axis=0).T) if len(runs) else (unit[:0], unit[:0])
 
 
-def _run_hashes(min_words: int):
-    def compute(texts: Texts) -> list[pa.Array]:
+def _held_before(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a smaller place has the same hash."""
+    order = np.lexsort((places, hashes))
+    h, p = hashes[order], places[order]
+    new = np.ones(len(h), bool)
+    new[1:] = h[1:] != h[:-1]
+    held = np.empty(len(h), bool)
+    held[order] = p > p[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return held
+
+
+def _hashed_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """(place, hash, begin, end, held): per text its runs as lists.
+
+    ``held`` runs are known to stand in an earlier text, as one was read along
+    with them. They need no comparison and get hashes of their own, so that
+    the rows of a very common run don't meet in one task.
+    """
+    bound_batches(docs.sparkSession)
+    source = docs.select(_place().alias("place"), F.col("text").cast("string").alias("text"))
+    lists = {"hash": LongType(), "begin": IntegerType(), "end": IntegerType(), "held": BooleanType()}
+    schema = StructType([source.schema["place"], *[StructField(k, ArrayType(t)) for k, t in lists.items()]])
+
+    def compute(texts: Texts, places: np.ndarray) -> list[pa.Array]:
         start, end, words, counts = _units(texts)
         first, after = shortest_runs(words, counts, min_words)
-        hashes = hash_runs(texts.hash_spans(start, end), first, after).view(np.int64)
+        hashes = hash_runs(texts.hash_spans(start, end), first, after)
         begins, ends = start[first], end[after - 1]
         runs = np.diff(np.searchsorted(begins, texts.offsets))
         base = np.repeat(texts.offsets[:-1], runs)
-        return [list_array(hashes, runs, pa.int64()), list_array(begins - base, runs, pa.int32()), list_array(ends - base, runs, pa.int32())]
+        held = _held_before(hashes, np.repeat(places, runs))
+        hashes = np.where(held, mix(hashes + np.arange(len(hashes), dtype=np.uint64)), hashes).view(np.int64)
+        columns = [(hashes, pa.int64()), (begins - base, pa.int32()), (ends - base, pa.int32()), (held, pa.bool_())]
+        return [list_array(values, runs, kind) for values, kind in columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = [tuple(x.values()) for x in batch.column(0).to_pylist()]
+                rank = {key: k for k, key in enumerate(sorted(set(keys)))}
+                places = np.array([rank[key] for key in keys])
+                parts = [compute(texts, places[a:b]) for a, b, texts in chunks(batch.column(1))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.concat_arrays, zip(*parts))], schema.names)
 
-    return compute
+    return source.mapInArrow(run, schema)
 
 
 def _place() -> Column:
@@ -93,10 +129,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Data
 
     Earlier means a smaller doc_id; null ids come last.
     """
-    hashed = map_texts(docs, F.col("text"), {"place": _place()}, "hash array<long>, begin array<int>, end array<int>", _run_hashes(min_words))
-    runs = hashed.select("place", F.explode(F.arrays_zip("hash", "begin", "end")).alias("run")).select("place", "run.*")
+    runs = _hashed_runs(docs, min_words).select("place", F.explode(F.arrays_zip("hash", "begin", "end", "held")).alias("run")).select("place", "run.*")
     # One shuffle of narrow rows; a join with the earliest holders would write them twice.
-    held = runs.withColumn("earliest", F.min("place").over(Window.partitionBy("hash"))).where("earliest < place")
+    held = runs.withColumn("earliest", F.min("place").over(Window.partitionBy("hash"))).where("held or earliest < place")
     spans = held.groupBy("place").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     return spans.select("place", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
 

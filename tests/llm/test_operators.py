@@ -145,6 +145,12 @@ def test_passage_inside_a_longer_line(spark):
         (texts[0], 0), ("New words first. And new ones last!\nOther line.", 1), ("Sentence 3 from a passage has these few words.", 1)]
 
 
+def test_common_runs_are_spread():
+    held = line_dedup._held_before(np.array([7, 5, 7, 7, 5], np.uint64), np.array([2, 1, 0, 0, 1]))
+    assert held.tolist() == [True, False, False, False, False]
+    assert line_dedup._held_before(np.zeros(0, np.uint64), np.zeros(0, int)).tolist() == []
+
+
 def test_rule_counts_against_plain_python(spark, odd, odd_docs, no_docs):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
