@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from encore.llm.text_maps import bound_batches
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"  # comments, closed or not
+    r"<!--"  # comments
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"  # tags; a '>' in quotes doesn't end them
     r"|<[!?][^>]*+>",  # doctype and processing instructions
     re.DOTALL,
@@ -32,12 +32,16 @@ RAW = set("script style textarea title noscript iframe xmp".split())
 RAW_END = {name: re.compile(rf"</{name}[^>]*>|\Z", re.IGNORECASE) for name in RAW}
 #: Elements that never belong to an article.
 OUTSIDE = RAW | set("head nav footer aside form button select template svg canvas object dialog menu".split())
-#: Words in class, id or role that mark menus, adverts, notices, sidebars and readers' comments.
+#: Words in class, id or role, alone or joined to others, that mark menus, adverts, notices, sidebars and readers' comments.
 OUTSIDE_NAMES = set(
     "ad ads advert adverts advertisement adsense sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
-    "sidebar side-bar complementary footer contentinfo cookie cookies consent notice notices popup modal newsletter subscribe "
+    "sidebar complementary masthead footer contentinfo cookie cookies consent notice notices popup modal newsletter subscribe "
     "share sharing social related recommended comment comments respond disqus search login".split()
 )
+#: Names with one of these words tell how a page looks, not what the element is, as in ``no-sidebar``.
+STATES = set("no not has with without open closed enabled disabled free".split())
+#: Where the words of a name meet, as in ``comment-list`` or ``commentList``.
+WORD_ENDS = re.compile(r"[-_:]+|(?<=[a-z0-9])(?=[A-Z])")
 #: Elements that begin and end a block of text.
 BLOCKS = set(
     "address article blockquote body br center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li "
@@ -55,6 +59,17 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS |= {name: {"p"} for name in BLOCKS - set(ENDS) - {"br", "body", "html"}}
 
 
+def name_words(attributes: str) -> set[str]:
+    """The words that the names in class, id and role consist of, in lower case."""
+    found = set()
+    for names in NAMES.finditer(attributes):
+        for name in (names[1] or names[2] or names[3] or "").split():
+            words = {w.lower() for w in WORD_ENDS.split(name)}
+            if not words & STATES:
+                found |= words
+    return found
+
+
 class Page:
     """The block elements of a page in document order, and its pieces of text with the block each lies in.
 
@@ -96,15 +111,15 @@ class Page:
             self._close(depth)
 
     def _start(self, name: str, attributes: str) -> None:
-        for depth in range(len(self.names) - 1 if name in ENDS else 0, 0, -1):
+        may_end = any(self.open[x] for x in ENDS.get(name, ()))
+        for depth in range(len(self.names) - 1 if may_end else 0, 0, -1):
             if self.names[depth] in ENDS[name]:
                 self._close(depth)
                 break
             if self.names[depth] in BLOCKS:
                 break
         node = self.nodes[-1]
-        marks = {w for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in attributes else set()
-        named = marks & OUTSIDE_NAMES if name not in WHOLE else set()
+        named = name_words(attributes) & OUTSIDE_NAMES if "=" in attributes and name not in WHOLE else set()
         never = name in OUTSIDE - {"form"} or named & COMMENTS or name == "header" and not self.open["article"] + self.open["main"]
         maybe = not never and (name == "form" or named)
         self.tags[node] += 1
@@ -134,10 +149,15 @@ class Page:
             self.texts.append((self.nodes[-1], text, self.open["a"] > 0))
 
     def _read(self, source: str) -> None:
-        at = 0
-        while tag := MARKUP.search(source, at):
+        # No tag ends after the last '>', so none is looked for there.
+        at, last = 0, source.rfind(">") + 1
+        while tag := MARKUP.search(source, at, last):
             self._text(source[at : tag.start()])
             at = tag.end()
+            if tag[0] == "<!--":
+                end = source.find("-->", at)
+                at = end + 3 if end >= 0 else len(source)
+                continue
             name = (tag[2] or "").lower()
             if name in BLOCKS:
                 self._text(" ")
@@ -149,7 +169,7 @@ class Page:
                 self._start(name, tag[3] or "")
             if name in BLOCKS:
                 self._text(" ")
-        self._text(source[at:])
+        self._text(source[at:].split("<!--")[0])
 
     def page_wrappers(self) -> frozenset[int]:
         """Numbers of the forms and named elements that hold most of the page's text."""

@@ -71,7 +71,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
 
 
 def apply_logistic(w: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -np.inf, 30)))
 
 
 @dataclass
@@ -90,11 +91,18 @@ class Chain:
 
 
 def fit_chain(features: np.ndarray, words: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> Chain:
-    """Fit one model per column of ``labels``; ``fold`` says which part each row is held out with."""
+    """Fit one model per column of ``labels``; ``fold`` says which part each row is held out with.
+
+    A category without examples of both labels can't be learnt; its probability is 0 for every text.
+    """
     weights, seen = [], words
     for y in labels.T:
+        if len(np.unique(y)) < 2:
+            weights.append(np.append(np.zeros(seen.shape[1]), -np.inf))
+            seen = np.hstack([seen, np.zeros((len(y), 1))])
+            continue
         weights.append(fit_logistic(seen, y))
-        held_out = np.full(len(y), y.mean() if len(y) else 0.0)
+        held_out = np.full(len(y), y.mean())
         for k in np.unique(fold):
             rest = fold != k
             if rest.any():
@@ -181,11 +189,13 @@ def document_toxicity(spark: SparkSession, source_dir: str, docs: DataFrame | No
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that aren't toxic, unchanged. One pass scores each text and lets it through or not."""
+    """The documents that aren't toxic, unchanged. One pass scores each text and lets it through or not.
+
+    Null and empty texts stay. Without toxic examples among the labels every document stays.
+    """
     categories = ["junk", "toxic"]
     chain = learn_toxicity(docs, label_categories(spark, source_dir), categories)
     schema = docs.schema
-    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,5 +207,5 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str)
             yield kept.filter(pa.array(np.concatenate(clean)))
 
     bound_batches(spark)
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.select(*columns, F.lower(columns[at]).alias("lowered_text")).mapInArrow(run, schema)
+    columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    return docs.select(*columns, F.lower(F.col("text").cast("string")).alias("lowered")).mapInArrow(run, schema)

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -213,6 +214,14 @@ def test_learners_take_odd_rows(spark, odd_docs, no_docs):
         assert {r["lang_pred"] for r in found if r["doc_id"] in (3, 4, 5)} <= {"und"}
 
 
+def test_nothing_is_toxic_without_examples(spark, tmp_path, odd_docs):
+    docs = odd_docs.withColumn("lowered_text", F.lit(1)).withColumn("c0", F.lit("x"))
+    for name, labels in (("none", []), ("clean", [(1, 1, 0), (2, 1, 0)]), ("all", [(1, 1, 1)])):
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        left = toxicity.drop_toxic_documents(spark, docs, f"{tmp_path}/{name}")
+        assert left.columns == docs.columns and left.count() == len(ODD)
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(1).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
@@ -251,6 +260,28 @@ def test_wrappers_of_a_whole_page():
     assert html_text.main_text(f"<body><div>{p}</div><div class=comments>{p * 20}</div></body>") == text
 
 
+NAMED_PARTS = ("cookie-banner comment-list user-comments comments-area post-comments site-footer left-sidebar ad-slot related-posts "
+               "newsletter-signup share-buttons commentList side_bar_ads masthead").split()
+
+
+def test_parts_named_in_any_spelling():
+    p = "<p>A paragraph of the article with a good number of words in it.</p>"
+    text = " ".join(re.findall(r">(.*?)<", p))
+    for name in NAMED_PARTS:
+        for kind in ("class", "id"):
+            page = f"<body><div class=post>{p * 3}<div {kind}='x {name}'>{p.replace('article', 'other part')}</div></div></body>"
+            assert html_text.main_text(page) == " ".join([text] * 3), name
+    assert html_text.main_text(f"<body><div class='no-sidebar has-comments'>{p}</div></body>") == text
+    assert html_text.main_text(f"<body><div class='page-with-menu search-page'>{p * 3}</div></body>") == " ".join([text] * 3)
+
+
+def test_long_pages_of_open_tags():
+    for piece in ("<b", "<b ", "<b x='", "<b><hr>", "<!-- ", "<div><p>", "</", "<li><i>"):
+        began = time.process_time()
+        html_text.main_text("start " + piece * ((1 << 20) // len(piece) // (1 if ">" not in piece else 8)))
+        assert time.process_time() - began < 3, piece
+
+
 def test_pages_table(spark):
     rows = [(1, "u", "<p>a b</p>"), (None, None, None), (2, "u", "")]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
