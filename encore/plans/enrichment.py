@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import utc_day
-from encore.operators.changelog import latest_by_key, version_intervals
-from encore.operators.lookup import VERSION_PREFIX, filled, lookup_as_of, lookup_latest
+from encore.operators.carry import busy_keys, carry_last_version
+from encore.operators.changelog import latest_by_key
+from encore.operators.lookup import VERSION_PREFIX, filled, lookup_latest
 from encore.plans.catalog import decoded_topic, keyed_versions, raw_topic
 from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES, RATING_FIELDS, RATINGS
 
@@ -30,14 +31,15 @@ def rating_events(ratings: DataFrame) -> DataFrame:
     )
 
 
-def enrich(ratings: DataFrame, attribute_versions: DataFrame) -> DataFrame:
-    """Rating events joined as of their ts to the attribute changelog.
+def enrich(ratings: DataFrame, attribute_versions: DataFrame, ratings_raw: DataFrame | None = None) -> DataFrame:
+    """Rating events with the attribute version in force at their ts.
 
-    Keeps the version link (``_v_partition``, ``_v_seq``, ``_v_deleted``)
-    next to the detail columns, for audits.
+    Keeps the version link (``version_partition``, ``version_seq``,
+    ``version_deleted``) next to the detail columns, for audits. Busy songs
+    are looked for in ``ratings_raw`` if given, as that needs no decoding.
     """
-    intervals = version_intervals(attribute_versions, ATTRIBUTE_FIELDS, skew_safe=True)
-    j = lookup_as_of(rating_events(ratings), intervals)
+    busy = busy_keys((ratings if ratings_raw is None else ratings_raw).select("key", "ts"))
+    j = carry_last_version(rating_events(ratings), attribute_versions, ATTRIBUTE_FIELDS, busy)
     p = VERSION_PREFIX
     return j.select(
         "key", "ts", "partition", "seq", *RATING_FIELDS,
@@ -52,7 +54,7 @@ def rating_details_tables(ratings_raw: DataFrame, attributes_raw: DataFrame, on_
     """(details, quarantine) from the raw rating and attribute topics."""
     ratings, bad_r = decoded_topic(ratings_raw, RATINGS, on_error)
     versions, bad_a = keyed_versions(attributes_raw, ATTRIBUTES, on_error)
-    details = enrich(ratings, versions).select(*DETAIL_COLUMNS)
+    details = enrich(ratings, versions, ratings_raw).select(*DETAIL_COLUMNS)
     return details, bad_r.unionByName(bad_a)
 
 
@@ -88,9 +90,10 @@ def rating_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rating_version_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each enriched rating, the attribute record it used (null if none)."""
-    ratings, _ = decoded_topic(raw_topic(spark, source_dir, RATINGS), RATINGS)
+    raw = raw_topic(spark, source_dir, RATINGS)
+    ratings, _ = decoded_topic(raw, RATINGS)
     versions, _ = keyed_versions(raw_topic(spark, source_dir, ATTRIBUTES), ATTRIBUTES)
-    return enrich(ratings, versions).select(
+    return enrich(ratings, versions, raw).select(
         "partition", "seq", "version_partition", "version_seq", "version_deleted"
     )
 
@@ -114,9 +117,10 @@ def enrichment_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Both lookups share one decoded rating table; the comparison is null-safe.
     """
-    ratings, _ = decoded_topic(raw_topic(spark, source_dir, RATINGS), RATINGS)
+    raw = raw_topic(spark, source_dir, RATINGS)
+    ratings, _ = decoded_topic(raw, RATINGS)
     versions, _ = keyed_versions(raw_topic(spark, source_dir, ATTRIBUTES), ATTRIBUTES)
-    then = enrich(ratings, versions).select("partition", "seq", "key", *[F.col(c).alias("then_" + c) for c in LOOKED_UP])
+    then = enrich(ratings, versions, raw).select("partition", "seq", "key", *[F.col(c).alias("then_" + c) for c in LOOKED_UP])
     now = enrich_snapshot(ratings, versions).select("partition", "seq", *[F.col(c).alias("now_" + c) for c in LOOKED_UP])
     j = then.join(now, ["partition", "seq"])
     differ = F.lit(False)
@@ -136,9 +140,10 @@ def lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     key's first version (if any) came after the rating (``later``), or the key
     has no version at all (``never``).
     """
-    ratings, _ = decoded_topic(raw_topic(spark, source_dir, RATINGS), RATINGS)
+    raw = raw_topic(spark, source_dir, RATINGS)
+    ratings, _ = decoded_topic(raw, RATINGS)
     versions, _ = keyed_versions(raw_topic(spark, source_dir, ATTRIBUTES), ATTRIBUTES)
-    e = enrich(ratings, versions)
+    e = enrich(ratings, versions, raw)
     misses = e.where(~(F.col("version_partition").isNotNull() & ~F.col("version_deleted")))
     published = versions.groupBy("key").agg(F.lit(True).alias("_published"))
     m = misses.join(published, "key", "left")
@@ -152,9 +157,10 @@ def lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_lookup_miss_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per UTC day: ratings, join misses and their share."""
-    ratings, _ = decoded_topic(raw_topic(spark, source_dir, RATINGS), RATINGS)
+    raw = raw_topic(spark, source_dir, RATINGS)
+    ratings, _ = decoded_topic(raw, RATINGS)
     versions, _ = keyed_versions(raw_topic(spark, source_dir, ATTRIBUTES), ATTRIBUTES)
-    e = enrich(ratings, versions)
+    e = enrich(ratings, versions, raw)
     miss = ~(F.col("version_partition").isNotNull() & ~F.col("version_deleted"))
     g = e.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("ratings"), F.count(F.when(miss, F.lit(1))).alias("misses")

@@ -76,9 +76,10 @@ def run_pipeline(
     every table written; by default existing tables are left alone and the
     job fails instead.
     """
-    ratings, bad_r = decoded_topic(read_topic(spark, ratings_path), RATINGS, on_error)
+    ratings_raw = read_topic(spark, ratings_path)
+    ratings, bad_r = decoded_topic(ratings_raw, RATINGS, on_error)
     versions, bad_a = keyed_versions(read_topic(spark, attributes_path), ATTRIBUTES, on_error)
-    enrich(ratings, versions).select(*DETAIL_COLUMNS).write.mode(mode).parquet(f"{out_dir}/details")
+    enrich(ratings, versions, ratings_raw).select(*DETAIL_COLUMNS).write.mode(mode).parquet(f"{out_dir}/details")
     bad_r.unionByName(bad_a).write.mode(mode).parquet(f"{out_dir}/rejected")
     write_summaries(spark, f"{out_dir}/details", read_topic(spark, genres_path), out_dir, on_error, mode)
 

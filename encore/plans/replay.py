@@ -52,6 +52,7 @@ def compare_details(expected: DataFrame, published: DataFrame, versions: DataFra
 
 def details_replay_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stale, wrong, missing and extra rows of the published details."""
-    ratings, _ = decoded_topic(raw_topic(spark, source_dir, RATINGS), RATINGS)
+    raw = raw_topic(spark, source_dir, RATINGS)
+    ratings, _ = decoded_topic(raw, RATINGS)
     versions, _ = keyed_versions(raw_topic(spark, source_dir, ATTRIBUTES), ATTRIBUTES)
-    return compare_details(enrich(ratings, versions), spark.read.parquet(topic_path(source_dir, "published_details")), versions)
+    return compare_details(enrich(ratings, versions, raw), spark.read.parquet(topic_path(source_dir, "published_details")), versions)

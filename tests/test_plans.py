@@ -30,33 +30,20 @@ def test_compaction_reads_only_the_envelope(spark, sf01):
     assert "ReadSchema: struct<key:string,value:string,ts:timestamp,partition:int,seq:bigint>" in plan
 
 
-SKEW_CONF = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-def test_hot_rating_key_is_split_by_the_as_of_join(spark, sf01):
-    """Without a broadcast, AQE splits the hot key's join partition; rows are unchanged."""
+def test_hot_rating_key_is_cut_into_pieces(spark, sf01, monkeypatch):
+    """No join compares ratings with versions, and no task gets all ratings of a busy song; rows are unchanged."""
+    from encore.operators import carry
     from tests.compare import rows_of
 
-    want = rows_of(enrichment.rating_details(spark, sf01))
-    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    try:
-        for k, v in SKEW_CONF.items():
-            spark.conf.set(k, v)
-        df = enrichment.rating_details(spark, sf01)
-        got = rows_of(df)
-        plan = _plan(df)
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert got == want
-    assert "SortMergeJoin(skew=true)" in plan
+    whole = enrichment.rating_details(spark, sf01)
+    want = rows_of(whole)
+    assert "Join" not in _plan(whole)
+    found = []
+    cut = carry.busy_keys
+    monkeypatch.setattr(enrichment, "busy_keys", lambda rows: found.extend(cut(rows, pieces=100, least=50)) or found)
+    got = enrichment.rating_details(spark, sf01)
+    assert rows_of(got) == want
+    hot = max(found, key=lambda f: len(f[1]))
+    times = whole.where(whole.key == hot[0]).selectExpr(f"size(filter(array({','.join(f'{t}L' for t in hot[1])}), x -> x <= unix_micros(ts))) AS piece")
+    assert len(hot[1]) >= 5
+    assert max(r["count"] for r in times.groupBy("piece").count().collect()) < 2.5 * len(want) / 100
