@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A micro-batch then stores only what changed in the state, not whole state files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     # Remove checkpoint files of scans once their DataFrames are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
