@@ -84,6 +84,16 @@ def test_late_attribute_versions_serve_later_ratings_only(spark, tmp_path):
     assert spark.read.parquet(f"{out}/details").count() == 4
 
 
+def test_a_busy_key_is_looked_up_in_pieces(spark, tmp_path):
+    ratings, attributes, out = (str(tmp_path / n) for n in ("ratings", "attributes", "out"))
+    version = '{"albumID":"%d"}'
+    _arrive(spark, ratings, *[("s", '{"songID":"s","rating":"3"}', i % 97, i) for i in range(2000)])
+    _arrive(spark, attributes, *[("s", version % i, i, i) for i in range(10, 90, 10)], ("s", None, 90, 90))
+    run_enrichment_stream(spark, ratings, attributes, f"{out}/details", f"{out}/quarantine", str(tmp_path / "checkpoint"), state_partitions=2, rows_held=64)
+    got = {r["seq"]: r["albumID"] for r in spark.read.parquet(f"{out}/details").collect()}
+    assert got == {i: "UNKNOWN" if i % 97 < 10 or i % 97 >= 90 else str(i % 97 // 10 * 10) for i in range(2000)}
+
+
 def test_heavy_hitters_count_copies_once_with_bounded_state(spark, tmp_path):
     store = str(tmp_path / "store")
     write = heavy_hitter_writer(spark, store, 5)
