@@ -15,6 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.bitmaps import has_bit
 from encore.llm.text_maps import read_documents
 from encore.session import checkpoint_root
 
@@ -62,12 +63,6 @@ def repeated_slots(slots: DataFrame) -> DataFrame:
     return twice.groupBy(F.col("bitmap").alias("filter_bitmap")).agg(F.bitmap_construct_agg("bit").alias("filter_bits"))
 
 
-def _has_bit(bits: Column, bit: Column) -> Column:
-    """Whether a bitmap has the given bit; the lowest bit of each byte comes first."""
-    byte = F.conv(F.hex(F.substring(bits, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
-
-
 def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES, common_share: int = COMMON_SHARE) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept and text_sha256.
 
@@ -83,7 +78,7 @@ def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES, commo
     slotted = rows.select("*", *_slots(F.col("text_sha256"), bitmaps))
     found = F.broadcast(repeated_slots(slotted))
     looked_up = slotted.join(found, F.col("bitmap") == F.col("filter_bitmap"), "left")
-    maybe = _has_bit(F.col("filter_bits"), F.col("bit_a")) & _has_bit(F.col("filter_bits"), F.col("bit_b"))
+    maybe = has_bit(F.col("filter_bits"), F.col("bit_a")) & has_bit(F.col("filter_bits"), F.col("bit_b"))
     looked_up = looked_up.select("doc_id", "text_sha256", "row_id", maybe.alias("maybe"))
     unique = looked_up.where("not maybe").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
 
