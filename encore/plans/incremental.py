@@ -1,7 +1,9 @@
 """Enrichment and attribute merges in repeated batch runs.
 
 Each enrichment run takes the rating records that no finished run has taken,
-however late they came and whatever their ts. It first stores their places in
+however late they came and whatever their ts. What has been taken is kept as a
+bitmap of offsets per stretch of each log partition. A run reads only the places of old records,
+and from the rest of the topic the ranges of offsets in which new ones lie. It first stores their places in
 the log, then writes their details as one part of the table named by the
 run's number, and last marks the run as finished. A run that stopped midway
 has no mark, so the next one has the same number and replaces its parts.
@@ -9,16 +11,22 @@ has no mark, so the next one has the same number and replaces its parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.bitmaps import has_bit
 from encore.plans.catalog import keyed_versions, raw_topic
 from encore.plans.enrichment import rating_details_tables
 from encore.schemas import ATTRIBUTES, RATINGS
 from encore.session import new_work_dir
-from encore.streaming.upserts import apply_increments, committed_versions, current_rows, merge_increment, read_stored
+from encore.streaming.upserts import apply_increments, committed_versions, current_rows, merge_increment, read_current
 
 PLACE = ["partition", "seq"]
+#: At most so many ranges of offsets are looked for new records.
+RANGES = 64
 
 
 def finished_runs(spark: SparkSession, progress_dir: str, source: str) -> list[int]:
@@ -30,14 +38,33 @@ def take_new_records(spark: SparkSession, raw: DataFrame, progress_dir: str, sou
     """The next run's number and the stored places of the records that no finished run has taken."""
     finished = finished_runs(spark, progress_dir, source)
     run = finished[-1] + 1 if finished else 1
+    records, offsets = f"{progress_dir}/{source}-records", f"{progress_dir}/{source}-offsets"
+    stretch, bit = F.expr("bitmap_bucket_number(seq)").alias("stretch"), F.expr("bitmap_bit_position(seq)").alias("bit")
     new = raw.select(*PLACE).distinct()
-    taken = f"{progress_dir}/{source}-records"
     if finished:
-        done = spark.read.parquet(*[f"{taken}/run={n}" for n in finished])
-        new = new.join(done, PLACE, "left_anti")
-    new.write.mode("overwrite").parquet(f"{taken}/run={run}")
+        taken = spark.read.parquet(*[f"{offsets}/run={n}" for n in finished]).groupBy("partition", "stretch").agg(F.expr("bitmap_or_agg(bits)").alias("bits"))
+        known = new.select(*PLACE, stretch, bit).join(taken, ["partition", "stretch"], "left")
+        new = known.where(~has_bit(F.col("bits"), F.col("bit"))).select(*PLACE)
+    new.write.mode("overwrite").parquet(f"{records}/run={run}")
     # Read back, so that records arriving meanwhile wait for the next run.
-    return run, spark.read.parquet(f"{taken}/run={run}")
+    new = spark.read.parquet(f"{records}/run={run}")
+    new.select("partition", stretch, bit).groupBy("partition", "stretch").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")).write.mode(
+        "overwrite").parquet(f"{offsets}/run={run}")
+    return run, new
+
+
+def offsets_near(new: DataFrame, ranges: int = RANGES) -> Column:
+    """A filter on ``seq`` that all records in ``new`` pass and most others don't; Parquet files use it to skip what they hold."""
+    first, last = new.agg(F.min("seq"), F.max("seq")).first()
+    width = (last - first) // ranges + 1
+    spans = new.groupBy(F.floor((F.col("seq") - first) / width).alias("at")).agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    # One row per range at most.
+    return reduce(or_, [F.col("seq").between(r["low"], r["high"]) for r in spans.collect()])
+
+
+def read_records(raw: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``raw`` whose places are in ``new``, which isn't empty."""
+    return raw.where(offsets_near(new)).join(new, PLACE, "left_semi")
 
 
 def finish_run(spark: SparkSession, progress_dir: str, source: str, run: int) -> None:
@@ -52,7 +79,7 @@ def run_enrichment_increment(
     run, new = take_new_records(spark, ratings_raw, progress_dir, source)
     if new.isEmpty():
         return False
-    details, bad = rating_details_tables(ratings_raw.join(new, PLACE, "left_semi"), attributes_raw)
+    details, bad = rating_details_tables(read_records(ratings_raw, new), attributes_raw)
     details.write.mode("overwrite").parquet(f"{table}/run={run}")
     bad.write.mode("overwrite").parquet(f"{table}_quarantine/run={run}")
     finish_run(spark, progress_dir, source, run)
@@ -85,4 +112,4 @@ def song_attribute_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_increments(spark, raw, table, cuts)
     versions = keyed_versions(raw, ATTRIBUTES)[0]
     merge_increment(spark, table, versions.where(F.col("ts") > F.lit(cuts[-1])), 4)
-    return current_rows(read_stored(spark, table, ()))
+    return current_rows(read_current(spark, table))

@@ -4,7 +4,9 @@ Each run takes the detail records that no finished run has taken. It writes
 one part, named by the run's number, of each table of its level:
 
 - ``changelog``: the new summary of every id that gained a counted rating. The
-  current summary of an id is its row of the latest run.
+  current summary of an id is its row of the latest run. After every few runs
+  the current rows are stored as a ``snapshot``, so that reading them takes the
+  last snapshot and the runs after it.
 - ``history`` (artists and albums): the run's counted ratings. All parts
   together are the rating histories, as flat rows.
 - ``quarantine``: malformed records and invalid ratings, with the reason.
@@ -19,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.summaries import mean, totals
-from encore.plans.incremental import PLACE, finish_run, finished_runs, take_new_records
+from encore.plans.incremental import finish_run, finished_runs, read_records, take_new_records
 from encore.plans.summaries import detail_rows, genre_versions, name_groups_at_last_rating, usable
 from encore.schemas import DETAIL_FIELDS, DETAILS
+from encore.streaming.upserts import committed_versions
 
+#: Runs from one snapshot to the next.
+SNAPSHOT_RUNS = 16
 LEVEL_IDS = {"genre": "genreID", "artist": "artistID", "album": "albumID"}
 
 
@@ -41,8 +46,22 @@ def current_summaries(changelog: DataFrame, id_col: str) -> DataFrame:
     return changelog.groupBy(id_col).agg(F.max_by(values, "run").alias("_row")).select(id_col, "_row.*")
 
 
+def read_current_summaries(spark: SparkSession, out_dir: str, id_col: str) -> DataFrame | None:
+    """Each id's current row with the ``run`` that wrote it, from the last snapshot and the runs after it; None before the first run."""
+    runs = finished_runs(spark, f"{out_dir}/progress", DETAILS)
+    if not runs:
+        return None
+    snapshots = committed_versions(spark, f"{out_dir}/snapshot")
+    covered = snapshots[-1] if snapshots else 0
+    path = f"{out_dir}/changelog"
+    parts = [spark.read.option("basePath", path).parquet(*[f"{path}/run={n}" for n in runs if n > covered])] if runs[-1] > covered else []
+    if covered:
+        parts.append(spark.read.parquet(f"{out_dir}/snapshot/v={covered}"))
+    return current_summaries(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), id_col)
+
+
 def run_summary_increment(
-    spark: SparkSession, level: str, details_raw: DataFrame, out_dir: str, genres_raw: DataFrame | None = None
+    spark: SparkSession, level: str, details_raw: DataFrame, out_dir: str, genres_raw: DataFrame | None = None, snapshot_runs: int = SNAPSHOT_RUNS
 ) -> bool:
     """Add the new records of ``details_raw`` to one level's summaries; False if there are none.
 
@@ -55,7 +74,7 @@ def run_summary_increment(
     if new.isEmpty():
         return False
     fields = ("rating", "genreID") if level == "genre" else DETAIL_FIELDS
-    rows, bad = detail_rows(details_raw.join(new, PLACE, "left_semi"), cols=fields)
+    rows, bad = detail_rows(read_records(details_raw, new), cols=fields)
     counted, invalid = usable(rows, id_col)
     bad.unionByName(invalid).write.mode("overwrite").parquet(f"{out_dir}/quarantine/run={run}")
     if level != "genre":
@@ -63,9 +82,9 @@ def run_summary_increment(
         counted = spark.read.parquet(f"{out_dir}/history/run={run}")
 
     gained = totals(counted, id_col, last_ts=True)
-    changelog = read_runs(spark, out_dir, "changelog")
-    if changelog is not None:
-        before = current_summaries(changelog, id_col).select(
+    before = read_current_summaries(spark, out_dir, id_col)
+    if before is not None:
+        before = before.select(
             id_col, F.col("ratingSum").alias("_sum_before"), F.col("numRatings").alias("_n_before"), F.col("lastRating").alias("_ts_before"))
         gained = gained.join(before, id_col, "left").select(
             id_col,
@@ -80,4 +99,6 @@ def run_summary_increment(
         out = kept.select("ratingSum", "lastRating", id_col, mean(), "numRatings")
     out.write.mode("overwrite").parquet(f"{out_dir}/changelog/run={run}")
     finish_run(spark, f"{out_dir}/progress", DETAILS, run)
+    if run % snapshot_runs == 0:
+        read_current_summaries(spark, out_dir, id_col).write.mode("overwrite").parquet(f"{out_dir}/snapshot/v={run}")
     return True

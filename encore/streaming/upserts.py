@@ -5,11 +5,11 @@ tombstones included (marked ``deleted``): keeping a tombstone's order is
 what stops a late, older version from bringing a deleted key back. The
 current table is the stored rows that are not deleted.
 
-Every merge writes a new version folder named by its increment number,
-computed from the previous version; a version counts once its write has
-committed. Merging
-the same increment again rewrites the same version from the same inputs,
-so it changes nothing.
+The table is split by a hash of the key. A merge writes only the parts in
+which keys arrived, in a folder named by its increment number, and then a list
+of the files that make up the new version; the version counts once that list
+has been written. Merging the same increment again writes the same version
+from the same inputs, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES
 from encore.session import shuffle_partitions
 from encore.sources.topics import KafkaTopic, read_topic_stream
 
+#: Parts of a stored table.
+PARTS = 64
 # Spark writes this file when a write job commits.
 COMMITTED = "_SUCCESS"
 
@@ -58,19 +60,40 @@ def read_stored(spark: SparkSession, table: str, fields: Sequence[str], version:
     return spark.read.parquet(f"{table}/v={versions[-1]}")
 
 
+def current_parts(spark: SparkSession, table: str, version: int | None = None) -> dict[int, int]:
+    """For each part of a split table, the version that wrote it last; at most one entry per part."""
+    listed = read_stored(spark, f"{table}/parts", (), version)
+    return dict(listed.select("part", "written").collect()) if listed is not None else {}
+
+
+def _read_parts(spark: SparkSession, table: str, parts: dict[int, int]) -> DataFrame | None:
+    return spark.read.parquet(*[f"{table}/rows/v={v}/part={p}" for p, v in parts.items()]) if parts else None
+
+
+def read_current(spark: SparkSession, table: str, version: int | None = None) -> DataFrame | None:
+    """The rows of a split table (tombstones included) at a version, default the latest; None if it has none."""
+    return _read_parts(spark, table, current_parts(spark, table, version))
+
+
 def merge_increment(
-    spark: SparkSession, table: str, increment: DataFrame, version: int, fields: Sequence[str] = ATTRIBUTE_FIELDS
+    spark: SparkSession, table: str, increment: DataFrame, version: int, fields: Sequence[str] = ATTRIBUTE_FIELDS, parts: int = PARTS
 ) -> None:
     """Merge decoded, keyed versions into the stored table as ``version``.
 
     Builds on the latest committed version below ``version``; a key's row is
-    replaced only by a record later by order.
+    replaced only by a record later by order. ``parts`` stays the same for the
+    life of a table.
     """
-    base = read_stored(spark, table, fields, version - 1)
+    part = F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part")
     latest = latest_by_key(increment, fields)
+    known = current_parts(spark, table, version - 1)
+    touched = [r["part"] for r in latest.select(part).distinct().collect()]
+    base = _read_parts(spark, table, {p: known[p] for p in touched if p in known})
     if base is not None:
         latest = latest_by_key(base.unionByName(latest), fields)
-    latest.write.mode("overwrite").parquet(f"{table}/v={version}")
+    latest.withColumn("part", part).repartition("part").write.partitionBy("part").mode("overwrite").parquet(f"{table}/rows/v={version}")
+    now = known | {p: version for p in touched}
+    spark.createDataFrame(list(now.items()), "part int, written int").coalesce(1).write.mode("overwrite").parquet(f"{table}/parts/v={version}")
 
 
 def current_rows(stored: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
