@@ -51,9 +51,14 @@ def read_topic(spark: SparkSession, path: str | KafkaTopic, fmt: str = "parquet"
 def read_topic_stream(
     spark: SparkSession, path: str | KafkaTopic, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a topic; in a folder, new files are new records."""
+    """Streaming read of a topic; in a folder, new files are new records.
+
+    ``max_files_per_trigger`` limits what a micro-batch takes: files of a
+    folder, or records of a Kafka topic.
+    """
     if isinstance(path, KafkaTopic):
-        return read_kafka_topic(spark, path.servers, path.name, streaming=True)
+        limit = {"maxOffsetsPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+        return read_kafka_topic(spark, path.servers, path.name, streaming=True, **limit)
     reader = spark.readStream.format(fmt).schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -8,7 +8,9 @@
 A topic is ``kafka:NAME`` or a folder of record files. ``--work`` holds the
 checkpoint and the quarantine and, without ``--out``, the result. The job
 runs until it is stopped, or until it has read all there is with
-``--until-caught-up``.
+``--until-caught-up``. ``--limit`` bounds what a micro-batch takes in: files
+of a folder, or records of a Kafka topic. A summary started with ``--strict``
+stops at a record it can't read, until it is started again without it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ def main(argv=None) -> None:
     ap.add_argument("--work", required=True, help="shared folder of the checkpoint, the quarantine and the result")
     ap.add_argument("--servers", help="Kafka bootstrap servers")
     ap.add_argument("--hot-key", action="append", default=[], help="song whose ratings are spread over several tasks")
+    ap.add_argument("--limit", type=int, help="files or Kafka records per micro-batch")
+    ap.add_argument("--strict", action="store_true", help="stop a summary at the first malformed record or invalid rating")
+    ap.add_argument("--album-id-as-artist", action="store_true", help="put the album id in the artistID of album history entries")
     ap.add_argument("--until-caught-up", action="store_true")
     ap.add_argument("--master", help="master URL when not launched by spark-submit")
     args = ap.parse_args(argv)
@@ -54,11 +59,12 @@ def main(argv=None) -> None:
     if args.job == "details":
         queries = start_enrichment_stream(
             spark, place(args.ratings), place(args.attributes), out or f"{args.work}/details", f"{args.work}/quarantine", checkpoint,
-            available_now=args.until_caught_up, hot_keys=args.hot_key)
+            available_now=args.until_caught_up, hot_keys=args.hot_key, max_files_per_trigger=args.limit)
     else:
         queries = start_summary_stream(
             spark, args.job, place(args.details), args.work, checkpoint, genres_path=place(args.genres),
-            available_now=args.until_caught_up, changelog=out)
+            available_now=args.until_caught_up, changelog=out, max_files_per_trigger=args.limit, album_id_as_artist=args.album_id_as_artist,
+            on_error="fail" if args.strict else "quarantine")
     for q in queries:
         q.awaitTermination()
 

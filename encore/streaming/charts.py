@@ -1,8 +1,8 @@
 """Song charts over the details stream.
 
 ``start_top_songs_stream`` keeps per-song totals in the state store and, per
-micro-batch, replaces the published chart with the complete top k over all
-records read so far.
+micro-batch, publishes the complete top k over all records read so far. It
+ranks the songs that changed against a stored list of the best ones.
 
 ``start_heavy_hitters_stream`` tracks the most-rated songs with a fixed
 number of counters (a Misra-Gries summary, which is mergeable): each
@@ -24,6 +24,7 @@ from encore.operators.summaries import mean, ranked
 from encore.session import shuffle_partitions
 from encore.sources.topics import read_topic_stream
 from encore.streaming.summaries import counted_rows, counted_stream, decoded_stream
+from encore.streaming.upserts import read_stored
 
 SUMMARY = T.StructType(
     [T.StructField("songID", T.StringType()), T.StructField("est_count", T.LongType())]
@@ -32,30 +33,64 @@ SUMMARY = T.StructType(
 PARTITIONS = "partition int, last_seq long, n long"
 
 
-def chart_writer(path: str, k: int):
-    """Overwrite the published chart with the top k of the full song table."""
+def _latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Every song's totals as they stand, from the changes of all micro-batches."""
+    changes = spark.read.parquet(f"{path}/totals")
+    last = F.max_by(F.struct("averageRating", "numRatings"), "batch_id").alias("last")
+    return changes.groupBy("songID").agg(last).select("songID", "last.*")
+
+
+def chart_writer(path: str, k: int, reserve: int):
+    """A ``foreachBatch`` function that publishes the top k after the songs of a micro-batch changed.
+
+    The k + ``reserve`` best songs are stored. All others rank below the last
+    of them, so only changed songs can enter. Songs that fall below it leave;
+    once fewer than k are left, all songs are ranked again. Each micro-batch
+    writes a chart of its own, so readers never miss one.
+    """
+    place = F.struct((-F.col("averageRating")).alias("mean"), (-F.col("numRatings")).alias("ratings"), F.col("songID").alias("song"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        songs = batch.select("songID", mean(), "numRatings")
-        chart = ranked(songs, k, [F.desc("averageRating"), F.desc("numRatings"), F.asc("songID")])
-        chart.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        totals = f"{path}/totals/batch_id={batch_id}"
+        batch.select("songID", mean(), "numRatings").write.mode("overwrite").parquet(totals)
+        songs, whole = spark.read.parquet(totals), True
+        if batch_id:
+            stored = spark.read.parquet(f"{path}/best/batch_id={batch_id - 1}")
+            last, whole = stored.agg(F.max(place), F.coalesce(F.min("whole"), F.lit(True))).first()
+            songs = stored.drop("whole").join(songs, "songID", "left_anti").unionByName(songs)
+            if not whole:
+                least = F.struct(F.lit(last.mean).alias("mean"), F.lit(last.ratings).cast("long").alias("ratings"), F.lit(last.song).alias("song"))
+                songs = songs.where(place <= least)
+        if not whole and songs.limit(k).count() < k:
+            songs, whole = _latest_totals(spark, path), True
+        best = songs.orderBy(place).limit(k + reserve + 1)
+        whole = whole and best.count() <= k + reserve
+        best.orderBy(place).limit(k + reserve).withColumn("whole", F.lit(whole)).write.mode("overwrite").parquet(f"{path}/best/batch_id={batch_id}")
+        chart = ranked(spark.read.parquet(f"{path}/best/batch_id={batch_id}").drop("whole"), k, [F.desc("averageRating"), F.desc("numRatings"), F.asc("songID")])
+        chart.write.mode("overwrite").parquet(f"{path}/chart/v={batch_id}")
 
     return write
 
 
+def read_chart(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last published chart, None before the first."""
+    return read_stored(spark, f"{path}/chart", ())
+
+
 def start_top_songs_stream(
-    spark: SparkSession, details_path: str, chart_path: str, checkpoint_dir: str, k: int = 50,
+    spark: SparkSession, details_path: str, chart_path: str, checkpoint_dir: str, k: int = 50, reserve: int = 450,
     available_now: bool = True, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the k best-rated songs chart; complete mode re-ranks every song."""
+    """Maintain the k best-rated songs chart under ``chart_path``, see ``read_chart``."""
     decoded = decoded_stream(read_topic_stream(spark, details_path, max_files_per_trigger=max_files_per_trigger))
     totals = counted_stream(decoded, "songID").groupBy("songID").agg(
         F.sum(F.col("rating_value").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("numRatings")
     )
     w = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/chart")
-        .foreachBatch(chart_writer(chart_path, k))
+        .foreachBatch(chart_writer(chart_path, k, reserve))
     )
     with shuffle_partitions(spark, state_partitions):
         return (w.trigger(availableNow=True) if available_now else w).start()
