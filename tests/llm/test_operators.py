@@ -1,6 +1,7 @@
 """The text operators on small rows made up here, odd ones among them, and on labelled data."""
 
 import hashlib
+import random
 import re
 import time
 import zlib
@@ -147,9 +148,47 @@ def test_passage_inside_a_longer_line(spark):
 
 
 def test_common_runs_are_spread():
-    held = line_dedup._held_before(np.array([7, 5, 7, 7, 5], np.uint64), np.array([2, 1, 0, 0, 1]))
-    assert held.tolist() == [True, False, False, False, False]
-    assert line_dedup._held_before(np.zeros(0, np.uint64), np.zeros(0, int)).tolist() == []
+    found = line_dedup._earliest(np.array([7, 5, 7, 7, 5], np.uint64), np.array([2, 1, 0, 0, 1]))
+    assert found.tolist() == [0, 1, 0, 0, 1]
+    assert line_dedup._earliest(np.zeros(0, np.uint64), np.zeros(0, int)).tolist() == []
+
+
+def test_scripts_without_spaces(spark):
+    # Made-up text: 24 characters in three sentences, between others.
+    shared = "天地玄黄宇宙洪荒。日月盈昃辰宿列张。寒来暑往秋收冬藏！"
+    texts = [f"甲乙。{shared}丙丁。", f"云腾致雨。{shared}露结为霜。", shared]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == [texts[0], "云腾致雨。 露结为霜。", ""]
+
+
+def test_blocks_against_a_plain_search():
+    rng = random.Random(8)
+    for _ in range(400):
+        own, other = ([rng.randrange(9) for _ in range(rng.randrange(14))] for _ in range(2))
+        words = {x: x % 3 + 1 for x in range(9)}
+        want = set()
+        for i in range(len(own)):
+            for e in range(i + 1, len(own) + 1):
+                if sum(words[x] for x in own[i:e]) >= 6 and any(other[j : j + e - i] == own[i:e] for j in range(len(other))):
+                    want |= set(range(i, e))
+        arrays = [np.array(x, np.int64) for x in (own, other, [words[x] for x in own], [words[x] for x in other])]
+        got = {k for first, end in line_dedup.common_blocks(*arrays, 6) for k in range(first, end)}
+        assert got == want, (own, other)
+
+
+def test_passages_against_all_earlier_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    lines = {}
+    for doc_id, text in sorted(docs.collect()):
+        found = [x for line in (text or "").split("\n") for x in re.split(r"(?<=[.!?…])[\"')\]]?[ \t]+", line) if x.strip()]
+        lines[doc_id] = [" ".join(x.split()).rstrip("\"')]") for x in found]
+    known, want = set(), {}
+    for doc_id, seq in lines.items():
+        runs = {(i, e) for i in range(len(seq)) for e in range(i + 1, len(seq) + 1) if sum(len(x.split()) for x in seq[i:e]) >= 20 > sum(len(x.split()) for x in seq[i : e - 1])}
+        want[doc_id] = any(tuple(seq[i:e]) in known for i, e in runs)
+        known |= {tuple(seq[i:e]) for i, e in runs}
+    got = {r["doc_id"]: r["removed_lines"] > 0 for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == want and 0 < sum(got.values()) < len(got)
 
 
 def test_rule_counts_against_plain_python(spark, odd, odd_docs, no_docs):
