@@ -96,8 +96,9 @@ def shortest_runs(words: np.ndarray, counts: np.ndarray, min_words: int) -> tupl
     end = np.searchsorted(total, total[:-1] + min_words)
     first = np.searchsorted(total, total[1:] - min_words, "right") - 1
     right, left = end <= row_end, first >= row_first
-    runs = np.concatenate([np.stack([unit[right], end[right]], 1), np.stack([first[left], unit[left] + 1], 1)])
-    return tuple(np.unique(runs, axis=0).T) if len(runs) else (unit[:0], unit[:0])
+    # Both numbers in one, so that a plain sort finds the runs that are listed twice.
+    base = len(words) + 1
+    return np.divmod(np.unique(np.concatenate([unit[right] * base + end[right], first[left] * base + unit[left] + 1])), base)
 
 
 def _earliest(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -160,8 +161,7 @@ def _keys(sequences: DataFrame, min_words: int) -> DataFrame:
             near = [[] for _ in places]
             for k, h in np.unique(np.stack([row[held], holder[held]], 1), axis=0):
                 near[k].append(places[in_order[h]])
-            own = np.argsort(row[~held], kind="stable")
-            lists = list_array(keys[~held][own].view(np.int64), np.bincount(row[~held], minlength=len(places)), pa.int64())
+            lists = list_array(keys[~held].view(np.int64), np.bincount(row[~held], minlength=len(places)), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(near, pa.list_(batch.column(0).type))], schema.names)
 
     return sequences.mapInArrow(run, schema)
