@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.hot_keys import join_values
 from encore.session import checkpoint_root
 
 
-def _least_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("least"))
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """``links`` with the smallest neighbour of ``a``."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links"))
+    return join_values(links, least, "a", "links", total)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, total: int) -> DataFrame:
     """Every node links its larger neighbours to its smallest one, or to itself if none is smaller."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = _least_neighbour(both).select("a", F.least("a", "least").alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return _with_least(both, 2 * total).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, total: int) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
-    least = _least_neighbour(links)
-    others = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return others.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+    found = _with_least(links, total)
+    return found.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     before = links.agg(state).first()[0]
     while before[0]:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = _large_star(links, before[0]).checkpoint()
+        links = _small_star(links, links.count()).checkpoint()
         after = links.agg(state).first()[0]
         if after == before:
             break

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
+from encore.llm.hot_keys import join_values
 from encore.llm.spans import BASE, Texts, list_array, mix, word_runs
 from encore.llm.text_maps import map_texts, read_documents, row_key
 from encore.session import checkpoint_root
@@ -173,9 +174,10 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     groups = groups.drop("grams")
     places = met.join(groups, ["band", "value"]).groupBy("text_id").agg(F.collect_list(F.struct("band", "value", "blocks")).alias("places"))
 
-    wanted = texts.join(places, "text_id").select("content", F.col("doc_id").alias("first_id"), "text_id", "copies", "bands", "places")
-    source = docs.select("doc_id", text.alias("text"), F.md5(text).alias("content")).join(wanted.hint("shuffle_hash"), "content")
-    source = source.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    wanted = texts.join(places, "text_id").select(F.col("content").alias("wanted"), F.col("doc_id").alias("first_id"), "text_id", "copies", "bands", "places")
+    source = docs.select("doc_id", text.alias("text"), F.md5(text).alias("content"))
+    # With the id in the key, the copies of a text go to many tasks.
+    source = source.join(wanted.hint("shuffle_hash"), (F.col("content") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     keep = {c: F.col(c) for c in ("text_id", "copies", "bands", "places")}
     sets = map_texts(source, F.col("text"), keep, "grams array<long>", _gram_sets(words))
     placed = sets.select("text_id", "copies", "bands", "grams", F.explode("places").alias("p")).select(
@@ -189,10 +191,12 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     classes = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("links"))
     by_text = texts.join(links, "text_id", "left").join(classes, F.col("text_id") == F.col("node"), "left").select(
-        "content", "text_id", "doc_id", F.coalesce("component", "text_id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    heads = by_text.groupBy("component").agg(F.min_by(F.struct("text_id", "doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("head"))
-    by_text = by_text.join(heads, "component").select("content", "head", "n_links")
-    return signed.join(by_text, "content").select(
+        "content", "text_id", "doc_id", F.coalesce("component", "text_id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies")
+    by_text = by_text.checkpoint()
+    heads = by_text.groupBy("component").agg(
+        F.min_by(F.struct("text_id", "doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("head"), F.count("*").alias("texts"))
+    by_text = join_values(by_text, heads, "component", "texts", by_text.count()).select("content", "head", "n_links", "copies").checkpoint()
+    return join_values(signed.select("doc_id", "row_key", "row_id", "content"), by_text, "content", "copies", signed.count()).select(
         "doc_id", F.col("head.doc_id").alias("class_id"), "n_links", "row_key", (F.col("row_id") == F.col("head.text_id")).alias("chosen"))
 
 
