@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm import fingerprints, html_text, language_id, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
+from encore.llm import fingerprints, hot_keys, html_text, language_id, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
 from encore.llm.boosted_trees import fit_trees
 from encore.llm.components import connected_components
 
@@ -227,6 +227,24 @@ def test_outliers_of_small_groups_are_rejected(spark):
     assert sorted(r["doc_id"] for r in got.where("not kept").collect()) == [900, 901]
 
 
+def test_verdicts_against_labels(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
+    judged = quality_rules.document_quality_rules(spark, sf01).where("not base_failed").join(labels, "doc_id")
+    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.99 and kept.get(0, 0) < 0.05
+
+
+@pytest.mark.parametrize("most_hot", [1, 4, 1000])
+def test_values_reach_hot_and_rare_keys(spark, monkeypatch, most_hot):
+    monkeypatch.setattr(hot_keys, "MOST_HOT", most_hot)
+    keys = [0] * 50 + [1] * 30 + list(range(2, 22)) + [None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "i int, k int")
+    values = rows.where("k IS NOT NULL").groupBy("k").agg(F.max("i").alias("last"), F.count("*").alias("n"))
+    got = hot_keys.join_values(rows, values, "k", "n", rows.count())
+    last = {k: i for i, k in enumerate(keys)}
+    assert sorted(tuple(r) for r in got.collect()) == sorted((k, i, last[k]) for i, k in enumerate(keys) if k is not None)
+
+
 def test_held_out_accuracy(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     quality = quality_model.document_quality_scores(spark, sf01).where("held_out").join(labels, "doc_id")
