@@ -112,13 +112,13 @@ def _leaning(own: str, wider: str, part: str) -> F.Column:
 
 def _fit(candidates: DataFrame) -> DataFrame:
     """Number of rows, centre, inverse covariance and median distance of every group in ``candidates``."""
-    rows = candidates.select(F.explode(F.array("group", "language", F.lit("all"))).alias("group"), *STATISTICS)
+    rows = candidates.select(F.explode(F.array("group", "language", "all")).alias("group"), *STATISTICS)
     total = rows.count()
     estimate = _first_estimate(rows).checkpoint()
     for _ in range(STEPS):
         estimate = _concentrate(rows, estimate, total).checkpoint()
     fits = estimate.select("group", F.struct("rows", "centre", "inverse", F.array("median").alias("median")).alias("fit"))
-    levels = candidates.select("group", "language", F.lit("all").alias("all")).distinct()
+    levels = candidates.select("group", "language", "all").distinct()
     for level in ("group", "language", "all"):
         levels = levels.join(fits.select(F.col("group").alias(level), F.col("fit").alias(f"{level}_fit")), level)
     parts = ("centre", "inverse", "median")
@@ -141,7 +141,9 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
     group = F.concat(F.lit("source"), F.to_json(F.struct(F.col("lang").alias("a"), F.col("source").alias("b"))))
     language = F.concat(F.lit("language"), F.to_json(F.struct("lang")))
     fields = COUNTS + "".join(f", {k} double" for k in STATISTICS)
-    rows = map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id"), "group": group, "language": language}, fields, _describe)
+    # Stored with every row: joins on a literal would be planned as cross joins.
+    levels = {"group": group, "language": language, "all": F.lit("all")}
+    rows = map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id")} | levels, fields, _describe)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).checkpoint()
 
