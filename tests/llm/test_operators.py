@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm import fingerprints, hot_keys, html_text, language_id, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
+from encore.llm import fingerprints, html_text, language_id, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
 from encore.llm.boosted_trees import fit_trees
-from encore.llm.components import connected_components
+from encore.operators import hot_keys
+from encore.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row_key string, kept string"
 LONG = " ".join(f"w{i * i % 977}x{i % 13}" for i in range(3000))
