@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.summaries import mean, ranked
-from encore.session import shuffle_partitions
+from encore.session import stream_state
 from encore.sources.topics import read_topic_stream
 from encore.streaming.summaries import counted_rows, counted_stream, decoded_stream
 from encore.streaming.upserts import read_stored
@@ -92,7 +92,7 @@ def start_top_songs_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/chart")
         .foreachBatch(chart_writer(chart_path, k, reserve))
     )
-    with shuffle_partitions(spark, state_partitions):
+    with stream_state(spark, state_partitions):
         return (w.trigger(availableNow=True) if available_now else w).start()
 
 
@@ -152,7 +152,7 @@ def start_heavy_hitters_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/heavy_hitters")
         .foreachBatch(heavy_hitter_writer(spark, store, capacity))
     )
-    with shuffle_partitions(spark, state_partitions):
+    with stream_state(spark, state_partitions):
         return (w.trigger(availableNow=True) if available_now else w).start()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.summaries import mean
 from encore.schemas import ENVELOPE_COLUMNS, GENRE_FIELDS, GENRES, UNKNOWN
-from encore.session import shuffle_partitions
+from encore.session import stream_state
 from encore.sources.topics import KafkaTopic, read_topic_stream
 from encore.streaming.summaries import counted_rows, decoded_stream, once, quarantine_stream
 from encore.streaming.upserts import read_stored
@@ -82,5 +82,5 @@ def start_current_names_stream(
         quarantine_stream(details, "genreID").unionByName(bad_genres).writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine").option("path", f"{out_dir}/quarantine"),
     ]
-    with shuffle_partitions(spark, state_partitions):
+    with stream_state(spark, state_partitions):
         return [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]

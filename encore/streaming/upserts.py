@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from encore.operators.changelog import latest_by_key
 from encore.plans.catalog import keyed_versions
 from encore.schemas import ATTRIBUTE_FIELDS, ATTRIBUTES
-from encore.session import shuffle_partitions
+from encore.session import stream_state
 from encore.sources.topics import KafkaTopic, read_topic_stream
 
 #: Parts of a stored table.
@@ -121,7 +121,7 @@ def start_current_table_stream(
         merge_increment(spark, table, batch, batch_id + 1)
 
     w = versions.writeStream.option("checkpointLocation", f"{checkpoint_dir}/merge").foreachBatch(merge)
-    with shuffle_partitions(spark, state_partitions):
+    with stream_state(spark, state_partitions):
         return (w.trigger(availableNow=True) if available_now else w).start()
 
 

@@ -37,3 +37,13 @@ def sf01(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def default_state_store(spark):
+    """The session with Spark's own default for the state of streams."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    yield spark
+    spark.conf.set(name, before)
