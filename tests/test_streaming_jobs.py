@@ -94,6 +94,14 @@ def test_a_busy_key_is_looked_up_in_pieces(spark, tmp_path):
     assert got == {i: "UNKNOWN" if i % 97 < 10 or i % 97 >= 90 else str(i % 97 // 10 * 10) for i in range(2000)}
 
 
+def test_enrichment_needs_no_session_setting(default_state_store, tmp_path):
+    ratings, attributes, out = (str(tmp_path / n) for n in ("ratings", "attributes", "out"))
+    _arrive(default_state_store, ratings, ("s", '{"songID":"s","rating":"3"}', 5, 1))
+    _arrive(default_state_store, attributes, ("s", '{"albumID":"al"}', 4, 1))
+    run_enrichment_stream(default_state_store, ratings, attributes, f"{out}/details", f"{out}/quarantine", str(tmp_path / "checkpoint"), state_partitions=1)
+    assert [r["albumID"] for r in default_state_store.read.parquet(f"{out}/details").collect()] == ["al"]
+
+
 def test_heavy_hitters_count_copies_once_with_bounded_state(spark, tmp_path):
     store = str(tmp_path / "store")
     write = heavy_hitter_writer(spark, store, 5)
