@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from encore.functions.columns import rating_value
 from encore.plans.summaries import album_summary, artist_summary, detail_rows, genre_summary, genre_versions, usable
 from encore.schemas import DETAIL_FIELDS, DETAILS, ENVELOPE_COLUMNS, RATING_FIELDS, RATINGS
+from encore.session import checkpoint_root
 from encore.sources.codec import decode_with_reason
 from encore.sources.topics import read_topic
 
@@ -59,12 +60,15 @@ def erase_users(spark: SparkSession, ratings_raw: DataFrame, details_raw: DataFr
     ``genre_averages``, ``artist_averages`` and ``album_averages`` hold the new
     ones of those that still have ratings. Erasing again changes nothing.
     """
+    checkpoint_root(spark)
+    # Both are read many times. Neither is a table that is kept.
+    requests = requests.select("userID").distinct().checkpoint()
     without_users(ratings_raw, RATING_FIELDS, requests).write.parquet(f"{out_dir}/{RATINGS}")
     without_users(details_raw, DETAIL_FIELDS, requests).write.parquet(f"{out_dir}/{DETAILS}")
     changed_summaries(details_raw, requests).write.parquet(f"{out_dir}/changed")
 
     changed = spark.read.parquet(f"{out_dir}/changed").where("new_numRatings > 0")
-    rows = detail_rows(read_topic(spark, f"{out_dir}/{DETAILS}"))[0]
+    rows = detail_rows(read_topic(spark, f"{out_dir}/{DETAILS}"))[0].checkpoint()
     for level, id_col in LEVEL_IDS.items():
         ids = changed.where(F.col("level") == level).select(F.col("id").alias(id_col))
         counted = usable(rows, id_col)[0].join(ids, id_col, "left_semi")

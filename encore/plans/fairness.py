@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.numbering import numbered, with_id
 from encore.plans.summaries import latest_rating_per_user_song
-from encore.session import checkpoint_root
 
 
 def fair_ratings(rated: DataFrame, damping: float = 10.0, tolerance: float = 1e-10) -> DataFrame:
@@ -25,8 +25,8 @@ def fair_ratings(rated: DataFrame, damping: float = 10.0, tolerance: float = 1e-
     """
     if damping <= 0:
         raise ValueError("damping must be above 0")
-    checkpoint_root(rated.sparkSession)
-    rated = rated.where(F.col("rating_value").between(1, 5)).select("userID", "songID", F.col("rating_value").cast("double").alias("value")).checkpoint()
+    rated = rated.where(F.col("rating_value").between(1, 5)).select("userID", "songID", F.col("rating_value").cast("double").alias("value"))
+    rated, (_, song_ids) = numbered(rated, "userID", "songID")
     mean = rated.agg(F.avg("value")).first()[0] or 0.0
     gap = F.col("value") - mean
     weight = F.count(F.lit(1)) + damping
@@ -47,7 +47,7 @@ def fair_ratings(rated: DataFrame, damping: float = 10.0, tolerance: float = 1e-
         songs = songs.withColumns({"effect": F.col("effect") + step * F.col("direction"), "error": F.col("error") - step * F.col("change")}).drop("change")
         before, size = size, songs.agg(left).first()[0]
         songs = songs.withColumn("direction", F.col("error") / F.col("weight") + size / before * F.col("direction"))
-    return songs.select("songID", "numRatings", "averageRating", (mean + F.col("effect")).alias("fair_rating"))
+    return with_id(songs.select("songID", "numRatings", "averageRating", (mean + F.col("effect")).alias("fair_rating")), "songID", song_ids)
 
 
 def fair_song_ratings(spark: SparkSession, source_dir: str, damping: float = 10.0) -> DataFrame:

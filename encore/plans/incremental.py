@@ -1,8 +1,8 @@
 """Enrichment and attribute merges in repeated batch runs.
 
 Each enrichment run takes the rating records that no finished run has taken,
-however late they came and whatever their ts. What has been taken is kept as a
-bitmap of offsets per stretch of each log partition. A run reads only the places of old records,
+however late they came and whatever their ts. What has been taken is kept as
+places in the log, so gaps between offsets cost nothing. A run reads only the places of old records,
 and from the rest of the topic the ranges of offsets in which new ones lie. It first stores their places in
 the log, then writes their details as one part of the table named by the
 run's number, and last marks the run as finished. A run that stopped midway
@@ -17,7 +17,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.bitmaps import has_bit
 from encore.plans.catalog import keyed_versions, raw_topic
 from encore.plans.enrichment import rating_details_tables
 from encore.schemas import ATTRIBUTES, RATINGS
@@ -38,19 +37,13 @@ def take_new_records(spark: SparkSession, raw: DataFrame, progress_dir: str, sou
     """The next run's number and the stored places of the records that no finished run has taken."""
     finished = finished_runs(spark, progress_dir, source)
     run = finished[-1] + 1 if finished else 1
-    records, offsets = f"{progress_dir}/{source}-records", f"{progress_dir}/{source}-offsets"
-    stretch, bit = F.expr("bitmap_bucket_number(seq)").alias("stretch"), F.expr("bitmap_bit_position(seq)").alias("bit")
+    records = f"{progress_dir}/{source}-records"
     new = raw.select(*PLACE).distinct()
     if finished:
-        taken = spark.read.parquet(*[f"{offsets}/run={n}" for n in finished]).groupBy("partition", "stretch").agg(F.expr("bitmap_or_agg(bits)").alias("bits"))
-        known = new.select(*PLACE, stretch, bit).join(taken, ["partition", "stretch"], "left")
-        new = known.where(~has_bit(F.col("bits"), F.col("bit"))).select(*PLACE)
+        new = new.join(spark.read.parquet(*[f"{records}/run={n}" for n in finished]), PLACE, "left_anti")
     new.write.mode("overwrite").parquet(f"{records}/run={run}")
     # Read back, so that records arriving meanwhile wait for the next run.
-    new = spark.read.parquet(f"{records}/run={run}")
-    new.select("partition", stretch, bit).groupBy("partition", "stretch").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")).write.mode(
-        "overwrite").parquet(f"{offsets}/run={run}")
-    return run, new
+    return run, spark.read.parquet(f"{records}/run={run}")
 
 
 def offsets_near(new: DataFrame, ranges: int = RANGES) -> Column:

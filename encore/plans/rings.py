@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from encore.operators.components import connected_components
 from encore.operators.hot_keys import join_values
+from encore.operators.numbering import numbered, with_id
 from encore.plans.catalog import raw_topic
 from encore.plans.summaries import counted_ratings
 from encore.schemas import DETAILS
-from encore.session import checkpoint_root
 
 
 def _telling_songs(ratings: DataFrame, least_songs: int) -> DataFrame:
@@ -59,11 +59,12 @@ def rings_of(ratings: DataFrame, least_songs: int = 3, hours: int = 24) -> DataF
     """One row per user linked to another: the smallest userID among all users connected to them, and their number."""
     if least_songs < 1 or hours < 0:
         raise ValueError("least_songs must be at least 1 and hours at least 0")
-    checkpoint_root(ratings.sparkSession)
+    ratings, (user_ids, _) = numbered(ratings.select("userID", "songID", "rating_value", "ts"), "userID", "songID")
     users = connected_components(linked_users(ratings, least_songs, hours)).select(F.col("node").alias("userID"), F.col("component").alias("ring")).checkpoint()
     members = users.groupBy("ring").agg(F.count(F.lit(1)).alias("members"))
     sizes = members.withColumn("size", F.col("members"))
-    return join_values(users, sizes, "ring", "size", users.count()).select("userID", "ring", "members")
+    found = join_values(users, sizes.join(user_ids, F.col("ring") == F.col("number")).select("ring", "id", "members", "size"), "ring", "size", users.count())
+    return with_id(found.select("userID", F.col("id").alias("ring"), "members"), "userID", user_ids)
 
 
 def rating_rings(spark: SparkSession, source_dir: str, least_songs: int = 3, hours: int = 24) -> DataFrame:

@@ -81,3 +81,13 @@ def test_snapshots_stand_for_the_runs_before_them(spark, odd, tmp_path, every):
     assert rows_of(got) == rows_of(current_summaries(read_runs(spark, out, "changelog"), "artistID").select(*got.columns))
     read = {f.split("/artist/")[1].split("/part-")[0] for f in got.inputFiles()}
     assert read == ({"snapshot/v=3"} if every == 1 else {"snapshot/v=2", "changelog/run=3"})
+
+
+def test_progress_grows_with_the_records_and_not_with_gaps(spark, tmp_path):
+    progress = str(tmp_path / "progress")
+    log = spark.range(3000).selectExpr("0 AS partition", "id * 1000003 AS seq")
+    for n in (2000, 3000):
+        run, new = take_new_records(spark, log.where(F.col("seq") < n * 1_000_003), progress, "r")
+        assert new.count() == (2000 if n == 2000 else 1000)
+        finish_run(spark, progress, "r", run)
+    assert sum(os.path.getsize(f) for f in _files(progress)) < 100 * 3000
