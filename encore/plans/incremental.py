@@ -2,11 +2,12 @@
 
 Each enrichment run takes the rating records that no finished run has taken,
 however late they came and whatever their ts. What has been taken is kept as
-places in the log, so gaps between offsets cost nothing. A run reads only the places of old records,
-and from the rest of the topic the ranges of offsets in which new ones lie. It first stores their places in
-the log, then writes their details as one part of the table named by the
-run's number, and last marks the run as finished. A run that stopped midway
-has no mark, so the next one has the same number and replaces its parts.
+places in the log, so gaps between offsets cost nothing. A run reads only the
+places of old records, and from the rest of the topic the ranges of offsets in
+which new ones lie. It first stores their places in the log, then writes their
+details as one part of the table named by the run's number, and last marks the
+run as finished. A run that stopped midway has no mark, so the next one has the
+same number and replaces its parts.
 """
 
 from __future__ import annotations
