@@ -17,13 +17,16 @@ its parts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.columns import rating_value
 from encore.operators.summaries import mean, totals
 from encore.plans.incremental import finish_run, finished_runs, read_records, take_new_records
-from encore.plans.summaries import detail_rows, genre_versions, name_groups_at_last_rating, usable
+from encore.plans.summaries import genre_versions, name_groups_at_last_rating, usable
 from encore.schemas import DETAIL_FIELDS, DETAILS
+from encore.sources.codec import decoded_records, split_records
 from encore.streaming.upserts import committed_versions
 
 #: Runs from one snapshot to the next.
@@ -60,21 +63,12 @@ def read_current_summaries(spark: SparkSession, out_dir: str, id_col: str) -> Da
     return current_summaries(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), id_col)
 
 
-def run_summary_increment(
-    spark: SparkSession, level: str, details_raw: DataFrame, out_dir: str, genres_raw: DataFrame | None = None, snapshot_runs: int = SNAPSHOT_RUNS
-) -> bool:
-    """Add the new records of ``details_raw`` to one level's summaries; False if there are none.
-
-    The genre level names its groups from ``genres_raw``.
-    """
-    if level == "genre" and genres_raw is None:
-        raise ValueError("the genre summary needs genres_raw")
+def _write_run(spark: SparkSession, level: str, records: DataFrame, out_dir: str, run: int, genres_raw: DataFrame | None) -> None:
+    """Write the parts of one run from its decoded records."""
     id_col = LEVEL_IDS[level]
-    run, new = take_new_records(spark, details_raw, f"{out_dir}/progress", DETAILS)
-    if new.isEmpty():
-        return False
+    good, bad = split_records(records, DETAILS)
     fields = ("rating", "genreID") if level == "genre" else DETAIL_FIELDS
-    rows, bad = detail_rows(read_records(details_raw, new), cols=fields)
+    rows = good.where(~F.col("deleted")).select("key", "ts", "partition", "seq", *fields, rating_value("rating").alias("rating_value"))
     counted, invalid = usable(rows, id_col)
     bad.unionByName(invalid).write.mode("overwrite").parquet(f"{out_dir}/quarantine/run={run}")
     if level != "genre":
@@ -98,6 +92,27 @@ def run_summary_increment(
     else:
         out = kept.select("ratingSum", "lastRating", id_col, mean(), "numRatings")
     out.write.mode("overwrite").parquet(f"{out_dir}/changelog/run={run}")
+
+
+def run_summary_increment(
+    spark: SparkSession, level: str, details_raw: DataFrame, out_dir: str, genres_raw: DataFrame | None = None, snapshot_runs: int = SNAPSHOT_RUNS
+) -> bool:
+    """Add the new records of ``details_raw`` to one level's summaries; False if there are none.
+
+    The genre level names its groups from ``genres_raw``.
+    """
+    if level == "genre" and genres_raw is None:
+        raise ValueError("the genre summary needs genres_raw")
+    id_col = LEVEL_IDS[level]
+    run, new = take_new_records(spark, details_raw, f"{out_dir}/progress", DETAILS)
+    if new.isEmpty():
+        return False
+    # Decoded once, for the quarantine and for the summary.
+    records = decoded_records(read_records(details_raw, new), DETAIL_FIELDS).persist(StorageLevel.DISK_ONLY)
+    try:
+        _write_run(spark, level, records, out_dir, run, genres_raw)
+    finally:
+        records.unpersist()
     finish_run(spark, f"{out_dir}/progress", DETAILS, run)
     if run % snapshot_runs == 0:
         read_current_summaries(spark, out_dir, id_col).write.mode("overwrite").parquet(f"{out_dir}/snapshot/v={run}")

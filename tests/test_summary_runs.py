@@ -33,3 +33,16 @@ def test_runs_end_at_the_whole_summary(spark, odd, level, tmp_path):
     assert rows_of(read_runs(spark, out, "quarantine").select(*places)) == rows_of(bad.unionByName(invalid).select(*places))
     if level != "genre":
         assert rows_of(read_runs(spark, out, "history").select(*counted.columns)) == rows_of(counted)
+
+
+@pytest.mark.parametrize("level", ["genre", "album"])
+def test_a_run_reads_each_new_record_once(spark, odd, level, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    details = raw_topic(spark, odd, DETAILS).withColumn("value", F.udf(seen, "string")("value"))
+    assert run_summary_increment(spark, level, details, str(tmp_path), raw_topic(spark, odd, GENRES))
+    assert read.value == details.count()
